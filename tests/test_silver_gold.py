@@ -1,0 +1,30 @@
+import pytest
+
+from quarry.plans import gold, silver
+from quarry.plans.sql import reference_sql
+from tests.compare import assert_same_bag
+
+JOBS = {
+    "silver_customers": silver.silver_customers_job,
+    "silver_products": silver.silver_products_job,
+    "silver_products_as_written": silver.silver_products_as_written_job,
+    "silver_sales": silver.silver_sales_job,
+    "silver_sales_as_written": None,
+    "silver_demographics": silver.silver_demographics_job,
+    "silver_demographics_as_written": silver.silver_demographics_as_written_job,
+    "silver_locations": silver.silver_locations_job,
+    "silver_categories": silver.silver_categories_job,
+    "dim_customers": gold.dim_customers_job,
+    "dim_products": gold.dim_products_job,
+    "fact_sales": gold.fact_sales_job,
+    "star_sales_wide": gold.star_sales_wide_job,
+    "category_cost_summary": gold.category_cost_summary_job,
+    "sales_product_version_as_of": gold.sales_product_version_as_of_job,
+}
+
+
+@pytest.mark.parametrize("name", [n for n, j in JOBS.items() if j is not None])
+@pytest.mark.parametrize("scale", ["tiny", "odd"])
+def test_matches_reference_sql(spark, request, name, scale):
+    source = request.getfixturevalue(scale)
+    assert_same_bag(JOBS[name](spark, source), reference_sql(name), source)
