@@ -42,8 +42,15 @@ def reference_sql(name: str) -> str:
                 order.append(dep)
 
     visit(name)
-    body = _text(name).strip().rstrip(";")
+    body = _strip_comments(_text(name))
     if not order:
         return body
-    ctes = ",\n".join(f"{dep} AS (\n{_text(dep).strip().rstrip(';')}\n)" for dep in order)
+    ctes = ",\n".join(f"{dep} AS (\n{_strip_comments(_text(dep))}\n)" for dep in order)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
+
+
+def _strip_comments(sql: str) -> str:
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
