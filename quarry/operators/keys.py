@@ -33,6 +33,32 @@ def assign_surrogate_key(df: DataFrame, name: str, order: Sequence[str | Column]
     The key column comes first in the result. Rows equal in every ``order``
     column receive consecutive numbers in an unspecified order.
     """
+    return _number_rows(df, name, order, partitions)[0]
+
+
+def quantile_groups(df: DataFrame, name: str, order: Sequence[str | Column], groups: int,
+                    partitions: int | None = None) -> DataFrame:
+    """Split the rows, sorted by ``order``, into ``groups`` numbered groups (like ``ntile``).
+
+    Group sizes differ by at most one and earlier groups are the larger ones.
+    The position of each row comes from the distributed numbering above, so no
+    single task ever sees all rows.
+    """
+    numbered, total = _number_rows(df, "_position_in_order", order, partitions)
+    size, larger = divmod(total, groups)
+    pos = F.col("_position_in_order")
+    in_larger = larger * (size + 1)
+    first_groups = ((pos - 1) / F.lit(size + 1)).cast("long") + 1
+    if size:
+        rest = F.lit(larger) + ((pos - F.lit(in_larger) - 1) / F.lit(size)).cast("long") + 1
+    else:
+        rest = F.lit(None)
+    group = F.when(pos <= F.lit(in_larger), first_groups).otherwise(rest).cast("int")
+    return numbered.withColumn(name, group).drop("_position_in_order")
+
+
+def _number_rows(df: DataFrame, name: str, order: Sequence[str | Column],
+                 partitions: int | None) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,4 +77,4 @@ def assign_surrogate_key(df: DataFrame, name: str, order: Sequence[str | Column]
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_bucket int, _offset long")
     keyed = frozen.join(F.broadcast(offset_df), "_bucket")
     key = (F.col("_offset") + F.col("_position") + F.lit(1)).cast("long").alias(name)
-    return keyed.select(key, *[F.col(c) for c in df.columns])
+    return keyed.select(key, *[F.col(c) for c in df.columns]), running

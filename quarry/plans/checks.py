@@ -225,11 +225,14 @@ def reconcile_sales(gold: Gold, fact: DataFrame | None = None) -> DataFrame:
         F.count_if(s.isNotNull() & q.isNotNull() & p.isNotNull()
                    & (s.cast("long") != q.cast("long") * p.cast("long"))).alias("mismatch_rows"))
     gold_side = fact.agg(F.count(F.lit(1)).alias("gold_rows"),
-                         F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0)).alias("gold_revenue"))
-    return silver_side.crossJoin(gold_side).select(
+                         F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0)).alias("gold_revenue")
+                         ).first()
+    return silver_side.select(
+        *[F.col(c).cast("long").alias(c) for c in ("silver_rows", "silver_revenue")],
+        F.lit(gold_side["gold_rows"]).cast("long").alias("gold_rows"),
+        F.lit(gold_side["gold_revenue"]).cast("long").alias("gold_revenue"),
         *[F.col(c).cast("long").alias(c) for c in (
-            "silver_rows", "silver_revenue", "gold_rows", "gold_revenue", "unknown_customer_rows",
-            "unknown_product_rows", "lost_revenue", "mismatch_rows")])
+            "unknown_customer_rows", "unknown_product_rows", "lost_revenue", "mismatch_rows")])
 
 
 # Jobs over a folder of raw extracts.

@@ -113,6 +113,12 @@ class Gold:
     def fact(self) -> DataFrame:
         return fact_sales(self.sales, self.dim_customers, self.dim_products)
 
+    def fact_with(self, customer_columns: tuple[str, ...] = (),
+                  product_columns: tuple[str, ...] = ()) -> DataFrame:
+        """The fact with further dimension attributes carried through its joins."""
+        return fact_sales(self.sales, self.dim_customers, self.dim_products,
+                          customer_columns, product_columns)
+
     def star(self) -> DataFrame:
         """One wide row per fact row: the fact plus the reporting attributes of both dimensions."""
         return fact_sales(self.sales, self.dim_customers, self.dim_products,
