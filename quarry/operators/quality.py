@@ -175,3 +175,10 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 union_all = _union_all
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same bag of rows (repeats counted), compared in parallel."""
+    cols = a.columns
+    b = b.select(*cols)
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

@@ -21,6 +21,7 @@ from quarry.operators.keys import assign_surrogate_key
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
 
+GOLD_TABLE_NAMES = ("dim_customers", "dim_products", "fact_sales")
 FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "ship_date",
                 "due_date", "quantity", "sales_amount", "price")
 STAR_CUSTOMER_COLUMNS = ("customer_number", "country", "gender")
@@ -66,8 +67,11 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_end_dt").alias("end_date"),
         F.col("maintenance"),
     )
+    # Columns after the product id only order rows the contract leaves tied
+    # (a product under two categories), so reruns number them the same way.
     return assign_surrogate_key(shaped, "product_key",
-                                ["starting_date", "product_number", "product_id"])
+                                ["starting_date", "product_number", "product_id", "category_id",
+                                 "category", "sub_category", "maintenance"])
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
