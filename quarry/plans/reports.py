@@ -271,6 +271,25 @@ def product_cost_changes(products: DataFrame) -> DataFrame:
         days_between("_prev_start", "prd_start_dt").alias("days_valid_before"))
 
 
+def current_product_versions(products: DataFrame) -> DataFrame:
+    """Per product number and category id: versions, first start, and the open (current) version.
+
+    With several open versions the smallest product id is reported as current
+    (a NULL id only when no open version has one).
+    """
+    is_open = F.col("prd_end_dt").isNull()
+    per_product = products.groupBy("prd_key", "cat_id").agg(
+        _lines().alias("versions"),
+        F.min("prd_start_dt").alias("first_start"),
+        F.min(F.when(is_open, F.struct(F.col("prd_id").isNull().alias("_no_id"), "prd_id", "prd_cost")))
+        .alias("_current"),
+        F.count_if(is_open).alias("open_versions"))
+    return per_product.select(
+        "prd_key", "cat_id", "versions", "first_start",
+        F.col("_current.prd_id").alias("current_prd_id"), F.col("_current.prd_cost").alias("current_cost"),
+        "open_versions")
+
+
 def price_changes_by_product(sales: DataFrame) -> DataFrame:
     """Days on which a product's lowest charged price differs from its previous sales day."""
     daily = (sales.where(F.col("sls_prd_key").isNotNull() & F.col("sls_order_dt").isNotNull()
@@ -395,6 +414,10 @@ def product_cost_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_cost_changes(read_silver(spark, source_dir)["crm_prd_info"])
 
 
+def current_product_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return current_product_versions(read_silver(spark, source_dir)["crm_prd_info"])
+
+
 def price_changes_by_product_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_changes_by_product(read_silver(spark, source_dir)["crm_sales_details"])
 
