@@ -129,20 +129,23 @@ def orphan_keys(child: DataFrame, parent: DataFrame, child_key: str, parent_key:
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Per column: rows, non-NULL values, exact distinct non-NULL values, longest text."""
+    """Per column: rows, non-NULL values, exact distinct non-NULL values, longest text.
+
+    Each column is profiled by its own aggregation over a scan that reads only
+    that column, and the results are unioned into one job. Exact distinct
+    counts of several columns in one aggregation would copy every row once per
+    column before the shuffle; here each shuffle carries only one column's
+    distinct values, already de-duplicated map-side.
+    """
     text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    parts = []
     for c in df.columns:
-        aggs += [F.count(F.col(c)).alias(f"{c}__nn"), F.count_distinct(F.col(c)).alias(f"{c}__nd")]
-        aggs.append(F.max(F.char_length(F.col(c))).alias(f"{c}__ml") if c in text
-                    else F.lit(None).cast("int").alias(f"{c}__ml"))
-    wide = df.agg(*aggs)
-    long = wide.select(F.col("_rows"), F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nn").alias("non_null"),
-                 F.col(f"{c}__nd").alias("distinct_values"), F.col(f"{c}__ml").cast("int").alias("max_length"))
-        for c in df.columns])))
-    return long.select(F.lit(table_name).alias("table_name"), "column_name",
-                       F.col("_rows").alias("rows"), "non_null", "distinct_values", "max_length")
+        longest = F.max(F.char_length(F.col(c))) if c in text else F.lit(None)
+        parts.append(df.select(c).agg(
+            F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"), F.count(F.col(c)).alias("non_null"),
+            F.count_distinct(F.col(c)).alias("distinct_values"), longest.cast("int").alias("max_length")))
+    return _union_all(parts)
 
 
 def text_length_violations(df: DataFrame, table_name: str, limit: int) -> DataFrame:

@@ -21,7 +21,7 @@ from quarry.plans.checks import gold_quality_report, silver_quality_report
 from quarry.plans.gold import Gold, dim_customers, dim_products, fact_sales
 from quarry.plans.silver import CUSTOMER_TIEBREAK, SILVER_TRANSFORMS, clean_customer_rows
 from quarry.operators.cleanse import drop_null_keys, stamp_load_time
-from quarry.session import load_time, work_dir
+from quarry.session import load_time, shared_dir, work_dir
 from quarry.sources.audit import AUDIT_COLUMNS, LoadAudit
 from quarry.sources.extracts import read_extract
 from quarry.sources.feeds import MAX_ERRORS, judge_lines
@@ -81,7 +81,8 @@ class Loader:
 
     def load_bronze(self, lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
         """Judge delivered lines, refresh the six bronze tables, keep the rejects and a file report."""
-        judged = judge_lines(lines, max_errors)
+        shared_dir(self.spark)
+        judged = judge_lines(lines, max_errors, freeze=True)
         self.warehouse.full_refresh(judged.file_stats(), "bronze", "feed_file_report")
         report = self.warehouse.table("bronze", "feed_file_report")
         rejects = {r["feed"]: r["rejects"] for r in

@@ -173,13 +173,19 @@ class FeedLoad:
 
 
 def judge_lines(lines: DataFrame, max_errors: int = MAX_ERRORS,
-                schemas: dict[str, T.StructType] = EXTRACT_SCHEMAS) -> FeedLoad:
+                schemas: dict[str, T.StructType] = EXTRACT_SCHEMAS, freeze: bool = False) -> FeedLoad:
     """Judge delivered lines (file_name, line_no, line) against every feed's contract.
 
-    Files whose name maps to no known extract are ignored.
+    Files whose name maps to no known extract are ignored. With ``freeze`` the
+    judged lines of each feed are checkpointed once, so that the report, the
+    rejects and the accepted rows read the parsed result instead of parsing
+    the lines again.
     """
     tagged = lines.select(*LINE_COLUMNS, feed_name("file_name").alias("_feed"))
     files = (tagged.where(F.col("_feed").isin(*schemas)).select("file_name", F.col("_feed").alias("feed"))
              .distinct())
-    return FeedLoad({feed: judge_feed(tagged, feed, schema) for feed, schema in schemas.items()},
-                    max_errors, files)
+    judged = {feed: judge_feed(tagged, feed, schema) for feed, schema in schemas.items()}
+    if freeze:
+        judged = {feed: df.checkpoint(eager=True) for feed, df in judged.items()}
+        files = files.checkpoint(eager=True)
+    return FeedLoad(judged, max_errors, files)
