@@ -55,14 +55,15 @@ class Loader:
         self.done = _completed(warehouse, self.run_id) if resume else set()
         self.written: list[tuple[str, str, int]] = []
 
-    def _write(self, df: DataFrame, layer: str, name: str, rejects: int = 0) -> int:
+    def _write(self, build: Callable[[], DataFrame], layer: str, name: str, rejects: int = 0) -> int:
+        """Build and store one table; errors in building the plan are audited like write errors."""
         if (layer, name) in self.done and self.warehouse.exists(layer, name):
             rows = self.warehouse.table(layer, name).count()
             self.written.append((layer, name, rows))
             return rows
         with self.audit.table(layer, name) as row:
             row.rejects = rejects
-            row.rows = self.warehouse.full_refresh(df, layer, name)
+            row.rows = self.warehouse.full_refresh(build(), layer, name)
         self.written.append((layer, name, row.rows))
         if self.on_written is not None:
             self.on_written(layer, name)
@@ -89,13 +90,14 @@ class Loader:
                    report.groupBy("feed").agg(F.sum("rows_rejected").alias("rejects")).collect()}
         self.warehouse.full_refresh(judged.rejects(), "bronze", "feed_rejects")
         for feed in EXTRACTS:
-            self._write(judged.accepted(feed), "bronze", feed, int(rejects.get(feed) or 0))
+            self._write(lambda feed=feed: judged.accepted(feed), "bronze", feed, int(rejects.get(feed) or 0))
         return report
 
     def load_silver(self) -> DataFrame:
         """Refresh the six silver tables from bronze with one load time, then store the checks."""
         for name, transform in SILVER_TRANSFORMS.items():
-            self._write(transform(self.warehouse.table("bronze", name), self.as_of), "silver", name)
+            self._write(lambda name=name, transform=transform: transform(
+                self.warehouse.table("bronze", name), self.as_of), "silver", name)
         stored = {name: self.warehouse.table("silver", name) for name in SILVER_TRANSFORMS}
         self.warehouse.full_refresh(silver_quality_report(stored, self.as_of), "silver", "quality_report")
         return self.written_df(("silver",)).select("table_name", F.col("rows").alias("rows_written"))
@@ -103,12 +105,12 @@ class Loader:
     def load_gold(self) -> DataFrame:
         """Store both dimensions, then the fact built from the stored dimensions, then the checks."""
         silver = {name: self.warehouse.table("silver", name) for name in SILVER_TRANSFORMS}
-        self._write(dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
-                    "gold", "dim_customers")
-        self._write(dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "gold", "dim_products")
+        self._write(lambda: dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
+                                          silver["erp_loc_a101"]), "gold", "dim_customers")
+        self._write(lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "gold", "dim_products")
         gold = Gold(silver, self.warehouse.table("gold", "dim_customers"),
                     self.warehouse.table("gold", "dim_products"))
-        self._write(fact_sales(gold.sales, gold.dim_customers, gold.dim_products), "gold", "fact_sales")
+        self._write(lambda: fact_sales(gold.sales, gold.dim_customers, gold.dim_products), "gold", "fact_sales")
         report = gold_quality_report(gold, self.warehouse.table("gold", "fact_sales"))
         self.warehouse.full_refresh(report, "gold", "quality_report")
         return self.written_df(("gold",)).select("table_name", F.col("rows").alias("rows_written"))
