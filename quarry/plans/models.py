@@ -52,44 +52,50 @@ def _month_index(c: str | Column) -> Column:
 
 
 def monthly_revenue_forecast(star: DataFrame, horizon: int = 3) -> DataFrame:
-    """Revenue per category for the next ``horizon`` months: linear trend plus month-of-year effect.
-
-    Per category, a least-squares line through the monthly revenue comes from
-    grouped sums (closed form); the seasonal effect of a calendar month is the
-    mean residual of that month. Months without sales count as zero revenue
-    between a category's first and last month.
+    """Revenue per category for the next ``horizon`` months: a linear trend plus a month-of-year level.
+
+    The model is revenue = slope * month_index + level[calendar month], fitted
+    by least squares per category. The slope is the within-month estimator
+    (deviations from each calendar month's means), so trend and season are
+    fitted jointly, and every sum it needs comes from grouped aggregations.
+    Months without sales count as zero revenue between a category's first and
+    last month. A calendar month without history takes the mean level. Sales
+    whose product has no category name are not forecast.
     """
-    monthly = (star.where(F.col("order_date").isNotNull())
+    monthly = (star.where(F.col("order_date").isNotNull() & F.col("category").isNotNull())
                .groupBy("category", month_start("order_date").alias("month"))
                .agg(F.sum(F.col("sales_amount").cast("double")).alias("revenue")))
     span = monthly.groupBy("category").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-    months = span.select("category", "_last", F.explode(
+    months = span.select("category", F.explode(
         F.sequence("_first", "_last", F.expr("interval 1 month"))).alias("month"))
     history = (months.join(monthly, ["category", "month"], "left")
-               .select("category", "month", "_last", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+               .select("category", F.month("month").alias("calendar_month"),
+                       F.coalesce("revenue", F.lit(0.0)).alias("y"),
                        _month_index("month").cast("double").alias("t")))
-    fit = history.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("revenue").alias("sy"),
-        F.sum(F.col("t") * F.col("revenue")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.max("_last").alias("last_month"))
-    denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator) \
-        .otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
-    residuals = history.join(fit.select("category", "slope", "intercept"), "category").select(
-        "category", F.month("month").alias("calendar_month"),
-        (F.col("revenue") - F.col("intercept") - F.col("slope") * F.col("t")).alias("residual"))
-    seasonal = residuals.groupBy("category", "calendar_month").agg(F.avg("residual").alias("season"))
-    future = fit.select("category", "slope", "intercept", F.explode(F.sequence(
-        F.add_months("last_month", 1), F.add_months("last_month", horizon),
-        F.expr("interval 1 month"))).alias("month"))
-    return (future.join(seasonal, (future.category.eqNullSafe(seasonal.category))
-                        & (F.month(future.month) == seasonal.calendar_month), "left")
-            .select(future.category, future.month,
-                    (F.col("intercept") + F.col("slope") * _month_index(future.month).cast("double")
-                     + F.coalesce(F.col("season"), F.lit(0.0))).alias("forecast_revenue"),
-                    F.col("slope").alias("monthly_trend")))
+    per_month = history.groupBy("category", "calendar_month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"), F.sum(F.col("t") * F.col("t")).alias("stt"))
+    within = per_month.select(
+        "category", (F.col("sty") - F.col("st") * F.col("sy") / F.col("n")).alias("wty"),
+        (F.col("stt") - F.col("st") * F.col("st") / F.col("n")).alias("wtt"))
+    trend = within.groupBy("category").agg(
+        F.when(F.sum("wtt") > 0, F.sum("wty") / F.sum("wtt")).otherwise(F.lit(0.0)).alias("slope"))
+    levels = per_month.join(trend, "category").select(
+        "category", "calendar_month", "slope",
+        (F.col("sy") / F.col("n") - F.col("slope") * F.col("st") / F.col("n")).alias("level"))
+    mean_level = levels.groupBy("category").agg(F.avg("level").alias("mean_level"), F.first("slope").alias("slope"))
+    future = (span.join(mean_level, "category")
+              .select("category", "slope", "mean_level", F.explode(F.sequence(
+                  F.add_months("_last", 1), F.add_months("_last", horizon),
+                  F.expr("interval 1 month"))).alias("month"))
+              .withColumn("calendar_month", F.month("month")))
+    joined = future.join(levels.select("category", "calendar_month", "level"),
+                         ["category", "calendar_month"], "left")
+    return joined.select(
+        "category", "month",
+        (F.col("slope") * _month_index("month").cast("double")
+         + F.coalesce(F.col("level"), F.col("mean_level"))).alias("forecast_revenue"),
+        F.col("slope").alias("monthly_trend"))
 
 
 def _customer_features(fact: DataFrame, cutoff: dt.date) -> DataFrame:
