@@ -14,8 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -59,14 +58,14 @@ class Warehouse:
         """Replace a table's content with ``df``; returns the number of rows written.
 
         The namespace and table are created when missing. Rows are counted
-        while they are written, not by a second pass.
+        from the staged files' Parquet footers, which also proves the new
+        version readable before the table is switched to it.
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespaces[layer])}")
         version = f"{self.root.rstrip('/')}/{layer}/{name}/v-{uuid.uuid4().hex}"
-        counter = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-        df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(version)
-        rows = int(counter.get["rows"])
+        df.write.mode("errorifexists").parquet(version)
         written = self.spark.read.parquet(version)
+        rows = written.count()
         if list(written.columns) != list(df.columns):
             raise RuntimeError(f"staged version of {layer}.{name} has columns {written.columns}")
         self._point_at(layer, name, version, written)
