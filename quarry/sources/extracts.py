@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.sources.schemas import EXTRACTS
+from quarry.sources.schemas import EXTRACTS, STORED_SCHEMAS
 
 
 def extract_path(source_dir: str, name: str) -> str:
@@ -13,8 +13,15 @@ def extract_path(source_dir: str, name: str) -> str:
 
 def read_extract(spark: SparkSession, source_dir: str, name: str,
                  columns: list[str] | None = None) -> DataFrame:
-    """One raw extract, whole or only some columns (so the scan reads only those)."""
-    df = spark.read.parquet(extract_path(source_dir, name))
+    """One raw extract, whole or only some columns (so the scan reads only those).
+
+    Known extracts are read with their contract schema, so no job is spent
+    discovering it and a file with other columns fails at once.
+    """
+    reader = spark.read
+    if name in STORED_SCHEMAS:
+        reader = reader.schema(STORED_SCHEMAS[name])
+    df = reader.parquet(extract_path(source_dir, name))
     return df.select(*columns) if columns else df
 
 

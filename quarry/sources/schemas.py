@@ -61,6 +61,14 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
 
 EXTRACTS = tuple(EXTRACT_SCHEMAS)
 
+# The delivered CSV files, one row per text line.
+FEED_LINES_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+STORED_SCHEMAS: dict[str, T.StructType] = {**EXTRACT_SCHEMAS, "feed_lines": FEED_LINES_SCHEMA}
+
 # Business keys whose absence makes a raw row unusable, per extract.
 BUSINESS_KEYS: dict[str, tuple[str, ...]] = {
     "crm_cust_info": ("cst_id",),
