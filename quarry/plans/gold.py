@@ -67,7 +67,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_end_dt").alias("end_date"),
         F.col("maintenance"),
     )
-    # Columns after the product id only order rows the contract leaves tied
+    # Columns after the product id only order rows otherwise tied
     # (a product under two categories), so reruns number them the same way.
     return assign_surrogate_key(shaped, "product_key",
                                 ["starting_date", "product_number", "product_id", "category_id",

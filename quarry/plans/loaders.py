@@ -24,7 +24,7 @@ from quarry.operators.cleanse import drop_null_keys, stamp_load_time
 from quarry.session import load_time, shared_dir, work_dir
 from quarry.sources.audit import AUDIT_COLUMNS, LoadAudit
 from quarry.sources.extracts import read_extract
-from quarry.sources.feeds import MAX_ERRORS, judge_lines
+from quarry.sources.feeds import MAX_ERRORS, parse_feed_lines
 from quarry.sources.schemas import EXTRACTS
 from quarry.sources.tables import Warehouse
 
@@ -81,16 +81,16 @@ class Loader:
     # Layers.
 
     def load_bronze(self, lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
-        """Judge delivered lines, refresh the six bronze tables, keep the rejects and a file report."""
+        """Parse delivered lines, refresh the six bronze tables, keep the rejects and a file report."""
         shared_dir(self.spark)
-        judged = judge_lines(lines, max_errors, freeze=True)
-        self.warehouse.full_refresh(judged.file_stats(), "bronze", "feed_file_report")
+        parsed = parse_feed_lines(lines, max_errors, freeze=True)
+        self.warehouse.full_refresh(parsed.file_stats(), "bronze", "feed_file_report")
         report = self.warehouse.table("bronze", "feed_file_report")
         rejects = {r["feed"]: r["rejects"] for r in
                    report.groupBy("feed").agg(F.sum("rows_rejected").alias("rejects")).collect()}
-        self.warehouse.full_refresh(judged.rejects(), "bronze", "feed_rejects")
+        self.warehouse.full_refresh(parsed.rejects(), "bronze", "feed_rejects")
         for feed in EXTRACTS:
-            self._write(lambda feed=feed: judged.accepted(feed), "bronze", feed, int(rejects.get(feed) or 0))
+            self._write(lambda feed=feed: parsed.accepted(feed), "bronze", feed, int(rejects.get(feed) or 0))
         return report
 
     def load_silver(self) -> DataFrame:
@@ -215,14 +215,14 @@ def csv_bulk_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed sales rows from the delivered sales files, by position, rejects counted."""
     lines = read_extract(spark, source_dir, "feed_lines")
     sales_files = lines.where(F.col("file_name").startswith("source_crm/sales_details_"))
-    return judge_lines(sales_files).accepted("crm_sales_details")
+    return parse_feed_lines(sales_files).accepted("crm_sales_details")
 
 
 def feed_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered line that cannot be loaded, stored as the quarantine table."""
     wh = new_warehouse(spark, "feed-rejects")
-    judged = judge_lines(read_extract(spark, source_dir, "feed_lines"))
-    wh.full_refresh(judged.rejects(), "bronze", "feed_rejects")
+    parsed = parse_feed_lines(read_extract(spark, source_dir, "feed_lines"))
+    wh.full_refresh(parsed.rejects(), "bronze", "feed_rejects")
     return wh.table("bronze", "feed_rejects")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import days_between, load_date, match_key, month_start, whole_years_between
 from quarry.operators.keys import quantile_groups
-from quarry.plans.gold import gold_from_extracts
+from quarry.plans.gold import gold_from_extracts, sales_product_version_as_of
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
 
@@ -337,6 +337,36 @@ def hot_customer_share(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
                     "revenue", revenue_share.cast("double").alias("revenue_share")))
 
 
+def category_margin_monthly(versioned_sales: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly revenue, cost and margin per category, each sale costed at its valid product version.
+
+    ``versioned_sales`` carries, per sale, the product version valid on its
+    order date (see ``sales_product_version_as_of``). Sales without a valid
+    version, or whose category id is not in the master, form the NULL category.
+    Cost counts only lines with a known quantity and version cost.
+    """
+    cats = (categories.select(match_key("id").alias("_cat_key"), F.col("cat").alias("category"))
+            .where(F.col("_cat_key").isNotNull()))
+    dated = versioned_sales.where(F.col("sls_order_dt").isNotNull())
+    tagged = dated.join(cats, match_key("cat_id") == F.col("_cat_key"), "left")
+    line_cost = F.col("sls_quantity").cast("long") * F.col("prd_cost").cast("long")
+    per_month = tagged.groupBy("category", month_start("sls_order_dt").alias("month")).agg(
+        _lines().alias("lines"), F.count_if(F.col("prd_id").isNotNull()).alias("costed_lines"),
+        _sum0("sls_sales").alias("revenue"), _sum0(line_cost).alias("cost"))
+    return per_month.withColumn("margin", F.col("revenue") - F.col("cost"))
+
+
+def late_shipment_rate_by_product_line(star: DataFrame) -> DataFrame:
+    """Per product line and order month: lines with both dates known, lines shipped late, and the rate."""
+    known = F.col("ship_date").isNotNull() & F.col("due_date").isNotNull()
+    late = known & (F.col("ship_date") > F.col("due_date"))
+    per_month = (star.where(F.col("order_date").isNotNull())
+                 .groupBy("product_line", month_start("order_date").alias("month"))
+                 .agg(F.count_if(known).alias("lines_with_dates"), F.count_if(late).alias("late_lines")))
+    return per_month.withColumn(
+        "late_rate", F.when(F.col("lines_with_dates") > 0, F.col("late_lines") / F.col("lines_with_dates")))
+
+
 # Jobs over a folder of raw extracts.
 
 def report_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,5 +456,15 @@ def basket_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return basket_pairs(read_silver(spark, source_dir)["crm_sales_details"])
 
 
+def category_margin_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = read_silver(spark, source_dir)
+    versioned = sales_product_version_as_of(s["crm_sales_details"], s["crm_prd_info"])
+    return category_margin_monthly(versioned, s["erp_px_cat_g1v2"])
+
+
+def late_shipment_rate_by_product_line_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_shipment_rate_by_product_line(gold_from_extracts(spark, source_dir).star())
+
+
 def hot_customer_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return hot_customer_share(read_silver(spark, source_dir)["crm_sales_details"])

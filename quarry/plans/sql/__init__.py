@@ -1,8 +1,8 @@
-"""Reference SQL for the warehouse queries, as a check on the Spark plans.
+"""Plain SQL stating what the warehouse queries return, as a check on the Spark plans.
 
 Each ``NAME.sql`` states in plain SQL over the raw tables what the Spark job
 of the same name returns. A file may build on other queries, named on its
-``-- uses:`` line; :func:`reference_sql` inlines them as common table
+``-- uses:`` line; :func:`sql_text` inlines them as common table
 expressions, so the result runs on its own over tables registered under
 their raw names.
 """
@@ -31,7 +31,7 @@ def _dependencies(name: str) -> list[str]:
     return [d.strip() for d in match.group(1).split(",")] if match else []
 
 
-def reference_sql(name: str) -> str:
+def sql_text(name: str) -> str:
     """The self-contained SQL of one query, dependencies inlined in dependency order."""
     order: list[str] = []
 

@@ -15,7 +15,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str,
                  columns: list[str] | None = None) -> DataFrame:
     """One raw extract, whole or only some columns (so the scan reads only those).
 
-    Known extracts are read with their contract schema, so no job is spent
+    Known extracts are read with their defined schema, so no job is spent
     discovering it and a file with other columns fails at once.
     """
     reader = spark.read

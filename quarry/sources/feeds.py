@@ -1,15 +1,15 @@
-"""Delivered CSV extracts: reading landed files and judging each line.
+"""Delivered CSV extracts: reading landed files and checking each line.
 
 A feed file is comma-separated with one header line. Fields bind to the
 extract's columns by position; quotes are ordinary characters; an empty field
 is NULL; text keeps its spaces while numbers and dates ignore surrounding
 spaces. A line is rejected when its field count is wrong, a field does not
-convert to its column's type, or a text value is longer than the contract
+convert to its column's type, or a text value is longer than the table
 allows. A file with more than ``max_errors`` rejected lines fails and loads
 nothing.
 
 Parsing is plain Spark expressions over a DataFrame of lines, so every line is
-judged in parallel with no Python in the data path, and a file's rejects are
+parsed in parallel with no Python in the data path, and a file's rejects are
 counted with the same pass that types its rows.
 """
 
@@ -92,7 +92,7 @@ def _convert(field: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return value, present & typed.isNull()
 
 
-def judge_feed(lines: DataFrame, feed: str, schema: T.StructType,
+def parse_feed(lines: DataFrame, feed: str, schema: T.StructType,
                text_limit: int = TEXT_LIMIT) -> DataFrame:
     """Type the data lines of one feed and give each a reason when it cannot be loaded.
 
@@ -127,16 +127,16 @@ def judge_feed(lines: DataFrame, feed: str, schema: T.StructType,
 
 @dataclass
 class FeedLoad:
-    """The outcome of judging delivered lines: typed rows, rejects and a report per file."""
+    """The outcome of parsing delivered lines: typed rows, rejects and a report per file."""
 
-    judged: dict[str, DataFrame]
+    parsed: dict[str, DataFrame]
     max_errors: int
     files: DataFrame
 
     def rejects(self) -> DataFrame:
         """Every line that cannot be loaded, with its reason; lines of failed files included."""
         parts = [df.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-                 for df in self.judged.values()]
+                 for df in self.parsed.values()]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -145,7 +145,7 @@ class FeedLoad:
     def file_stats(self) -> DataFrame:
         """Per file: feed, accepted and rejected lines, and status."""
         parts = []
-        for feed, df in self.judged.items():
+        for feed, df in self.parsed.items():
             parts.append(df.groupBy("file_name").agg(
                 F.count_if(F.col("reason").isNull()).alias("_accepted"),
                 F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"))
@@ -165,27 +165,27 @@ class FeedLoad:
 
     def accepted(self, feed: str) -> DataFrame:
         """The typed accepted rows of one feed from files that did not fail."""
-        df = self.judged[feed]
+        df = self.parsed[feed]
         bad_files = (df.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_rej"))
                      .where(F.col("_rej") > self.max_errors).select("file_name"))
         ok = df.where(F.col("reason").isNull()).join(bad_files, "file_name", "left_anti")
         return ok.select(*EXTRACT_SCHEMAS[feed].fieldNames())
 
 
-def judge_lines(lines: DataFrame, max_errors: int = MAX_ERRORS,
+def parse_feed_lines(lines: DataFrame, max_errors: int = MAX_ERRORS,
                 schemas: dict[str, T.StructType] = EXTRACT_SCHEMAS, freeze: bool = False) -> FeedLoad:
-    """Judge delivered lines (file_name, line_no, line) against every feed's contract.
+    """Parse delivered lines (file_name, line_no, line) against every feed's schema.
 
     Files whose name maps to no known extract are ignored. With ``freeze`` the
-    judged lines of each feed are checkpointed once, so that the report, the
+    parsed lines of each feed are checkpointed once, so that the report, the
     rejects and the accepted rows read the parsed result instead of parsing
     the lines again.
     """
     tagged = lines.select(*LINE_COLUMNS, feed_name("file_name").alias("_feed"))
     files = (tagged.where(F.col("_feed").isin(*schemas)).select("file_name", F.col("_feed").alias("feed"))
              .distinct())
-    judged = {feed: judge_feed(tagged, feed, schema) for feed, schema in schemas.items()}
+    parsed = {feed: parse_feed(tagged, feed, schema) for feed, schema in schemas.items()}
     if freeze:
-        judged = {feed: df.checkpoint(eager=True) for feed, df in judged.items()}
+        parsed = {feed: df.checkpoint(eager=True) for feed, df in parsed.items()}
         files = files.checkpoint(eager=True)
-    return FeedLoad(judged, max_errors, files)
+    return FeedLoad(parsed, max_errors, files)

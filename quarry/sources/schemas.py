@@ -1,4 +1,4 @@
-"""Table contracts of the raw extracts.
+"""Table definitions of the raw extracts.
 
 Each extract has a fixed column order (CSV fields bind to it by position), a
 type per column, and a limit of 50 characters on every text value. Nothing is

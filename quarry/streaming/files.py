@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.sources.feeds import FILE_REPORT_SCHEMA, MAX_ERRORS, judge_lines, number_lines
+from quarry.sources.feeds import FILE_REPORT_SCHEMA, MAX_ERRORS, parse_feed_lines, number_lines
 from quarry.sources.schemas import EXTRACT_SCHEMAS
 from quarry.streaming.common import read_batch_outputs, start, write_batch_output
 
@@ -13,7 +13,7 @@ from quarry.streaming.common import read_batch_outputs, start, write_batch_outpu
 def start_feed_file_ingest(spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
                            max_errors: int = MAX_ERRORS, files_per_batch: int | None = 1,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Judge each newly landed CSV file by the bronze rules and append its results.
+    """Parse and check each newly landed CSV file by the bronze rules and append its results.
 
     Per batch: accepted rows of files that did not fail go to
     ``target_dir/<feed>``, rejected lines to ``target_dir/feed_rejects`` and one
@@ -27,12 +27,12 @@ def start_feed_file_ingest(spark: SparkSession, landing_dir: str, target_dir: st
     stream = reader.text(landing_dir).select("value", "_metadata")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        judged = judge_lines(number_lines(batch), max_errors)
+        parsed = parse_feed_lines(number_lines(batch), max_errors)
         root = target_dir.rstrip("/")
-        write_batch_output(judged.file_stats(), f"{root}/feed_file_report", batch_id)
-        write_batch_output(judged.rejects(), f"{root}/feed_rejects", batch_id)
+        write_batch_output(parsed.file_stats(), f"{root}/feed_file_report", batch_id)
+        write_batch_output(parsed.rejects(), f"{root}/feed_rejects", batch_id)
         for feed in EXTRACT_SCHEMAS:
-            write_batch_output(judged.accepted(feed), f"{root}/{feed}", batch_id)
+            write_batch_output(parsed.accepted(feed), f"{root}/{feed}", batch_id)
 
     return start(stream.writeStream.foreachBatch(load), checkpoint_dir, trigger, "feed_file_ingest")
 

@@ -1,9 +1,9 @@
-"""Judging delivered CSV lines: binding by position, NULLs, padding, rejects and failed files."""
+"""Parsing delivered CSV lines: binding by position, NULLs, padding, rejects and failed files."""
 
 import os
 import tempfile
 
-from quarry.sources.feeds import feed_name, judge_lines, read_landed_lines
+from quarry.sources.feeds import feed_name, parse_feed_lines, read_landed_lines
 from quarry.sources.schemas import feed_of_file
 
 # Made-up file contents for the test: CRLF endings, an upper-case header, empty
@@ -27,34 +27,34 @@ def test_feed_names(spark):
 
 
 def test_positions_nulls_padding_and_reasons(spark):
-    judged = judge_lines(_lines(spark, {"source_erp/LOC_A101_0000.csv": LOCATION_LINES,
+    parsed = parse_feed_lines(_lines(spark, {"source_erp/LOC_A101_0000.csv": LOCATION_LINES,
                                         "source_crm/cust_info_0000.csv": CUSTOMER_LINES}))
-    locations = sorted(tuple(r) for r in judged.accepted("erp_loc_a101").collect())
+    locations = sorted(tuple(r) for r in parsed.accepted("erp_loc_a101").collect())
     assert locations == [("AW-0001", " usa "), ("AW-0002", None)]
-    customers = judged.accepted("crm_cust_info").collect()
+    customers = parsed.accepted("crm_cust_info").collect()
     assert [(r.cst_id, r.cst_firstname, r.cst_create_date) for r in sorted(customers)] == \
         [(12, " Ann ", __import__("datetime").date(2024, 1, 31)), (15, "Di", None)]
-    reasons = sorted((r.file_name.split("/")[0], r.line_no, r.reason) for r in judged.rejects().collect())
+    reasons = sorted((r.file_name.split("/")[0], r.line_no, r.reason) for r in parsed.rejects().collect())
     assert reasons == [("source_crm", 3, "bad_value"), ("source_crm", 4, "bad_value"),
                        ("source_erp", 5, "field_count"), ("source_erp", 6, "field_count"),
                        ("source_erp", 7, "too_long")]
-    report = {r.file_name: (r.rows_loaded, r.rows_rejected, r.status) for r in judged.file_stats().collect()}
+    report = {r.file_name: (r.rows_loaded, r.rows_rejected, r.status) for r in parsed.file_stats().collect()}
     assert report == {"source_erp/LOC_A101_0000.csv": (2, 3, "ok"), "source_crm/cust_info_0000.csv": (2, 2, "ok")}
 
 
 def test_file_with_too_many_rejects_loads_nothing(spark):
     bad = ["CID,CNTRY"] + [f"AW{i},DE,extra" for i in range(11)] + ["AW99,DE"]
-    judged = judge_lines(_lines(spark, {"source_erp/LOC_A101_0001.csv": bad,
+    parsed = parse_feed_lines(_lines(spark, {"source_erp/LOC_A101_0001.csv": bad,
                                         "source_erp/LOC_A101_0002.csv": ["CID,CNTRY", "AW1,DE"]}))
-    report = {r.file_name: (r.rows_loaded, r.rows_rejected, r.status) for r in judged.file_stats().collect()}
+    report = {r.file_name: (r.rows_loaded, r.rows_rejected, r.status) for r in parsed.file_stats().collect()}
     assert report["source_erp/LOC_A101_0001.csv"] == (0, 11, "failed")
-    assert [r.cid for r in judged.accepted("erp_loc_a101").collect()] == ["AW1"]
-    assert judged.rejects().count() == 11
+    assert [r.cid for r in parsed.accepted("erp_loc_a101").collect()] == ["AW1"]
+    assert parsed.rejects().count() == 11
 
 
 def test_header_only_file_is_reported(spark):
-    judged = judge_lines(_lines(spark, {"source_erp/PX_CAT_G1V2_0000.csv": ["id,cat,subcat,maintenance", ""]}))
-    assert [tuple(r) for r in judged.file_stats().collect()] == \
+    parsed = parse_feed_lines(_lines(spark, {"source_erp/PX_CAT_G1V2_0000.csv": ["id,cat,subcat,maintenance", ""]}))
+    assert [tuple(r) for r in parsed.file_stats().collect()] == \
         [("source_erp/PX_CAT_G1V2_0000.csv", "erp_px_cat_g1v2", 0, 0, "ok")]
 
 

@@ -66,7 +66,7 @@ def test_resume_after_stop_matches_uninterrupted_run(spark, tiny):
     assert audit.count() == 3 and audit.where("status = 'ok'").count() == 3
     resumed = loaders.load_silver_and_gold(wh, AS_OF, run_id="r1", resume=True)
     assert len(resumed.written) == 9
-    ref = _warehouse(spark, "reference")
+    ref = _warehouse(spark, "uninterrupted")
     loaders.stage_extracts_as_bronze(ref, spark, tiny)
     loaders.load_silver_and_gold(ref, AS_OF)
     for layer, name, _ in resumed.written:
