@@ -63,12 +63,16 @@ def test_heavy_hitters_bounds(spark):
 
 
 def test_sample_is_reproducible_and_sized(spark):
-    rows = [(i, f"c{i % 3}") for i in range(60000)]
+    # A third of the rows are copies of one row, in category c0.
+    rows = [(i, f"c{i % 3}") for i in range(40000)] + [(-1, "c0")] * 20000
     df = spark.createDataFrame(rows, "id long, category string")
     a = sales_sample_by_category(df, seed=5)
-    b = sales_sample_by_category(df.repartition(9), seed=5)
+    b = sales_sample_by_category(df.repartition(9), seed=5, exact_up_to=100, chunk=7)
     assert sorted(a.collect()) == sorted(b.collect())
+    sizes = {"c0": 13334 + 20000, "c1": 13333, "c2": 13333}
     for r in a.groupBy("category").count().collect():
-        n = 20000
+        n = sizes[r.category]
         assert abs(r["count"] - n / 100) <= 4 * math.sqrt(0.0099 * n) + 1
+    copies = a.where("id = -1").count()
+    assert abs(copies - 200) <= 4 * math.sqrt(0.0099 * 20000) + 1 and copies <= 20000
     assert sorted(sales_sample_by_category(df, seed=6).collect()) != sorted(a.collect())
