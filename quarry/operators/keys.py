@@ -78,3 +78,28 @@ def _number_rows(df: DataFrame, name: str, order: Sequence[str | Column],
     keyed = frozen.join(F.broadcast(offset_df), "_bucket")
     key = (F.col("_offset") + F.col("_position") + F.lit(1)).cast("long").alias(name)
     return keyed.select(key, *[F.col(c) for c in df.columns]), running
+
+
+def rank_within(df: DataFrame, name: str, group: str, value: str, descending: bool = True,
+                partitions: int | None = None) -> DataFrame:
+    """``rank()`` of ``value`` within each ``group`` (1 + rows of the group ranked strictly before).
+
+    Rows are numbered once in global (group, value) order with the distributed
+    numbering above; a row's rank is the first position of its tie group minus
+    the first position of its group, plus one. Both first positions come from
+    aggregations, so no task ever holds a whole group, however large one group
+    is. NULL groups form one group, as in a window.
+    """
+    value_order = F.col(value).desc() if descending else F.col(value).asc()
+    numbered, _ = _number_rows(df, "_global_position", [F.col(group).asc_nulls_first(), value_order],
+                               partitions)
+    tie_start = numbered.groupBy(F.col(group).alias("_tie_group"), F.col(value).alias("_tie_value")).agg(
+        F.min("_global_position").alias("_tie_start"))
+    group_start = numbered.groupBy(F.col(group).alias("_start_group")).agg(
+        F.min("_global_position").alias("_group_start"))
+    ranked = (numbered
+              .join(tie_start, F.col(group).eqNullSafe(F.col("_tie_group"))
+                    & F.col(value).eqNullSafe(F.col("_tie_value")))
+              .join(group_start, F.col(group).eqNullSafe(F.col("_start_group"))))
+    rank = (F.col("_tie_start") - F.col("_group_start") + 1).cast("int").alias(name)
+    return ranked.select(*[F.col(c) for c in df.columns], rank)

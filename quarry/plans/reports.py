@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import days_between, load_date, match_key, month_start, whole_years_between
-from quarry.operators.keys import quantile_groups
+from quarry.operators.keys import quantile_groups, rank_within
 from quarry.plans.gold import gold_from_extracts, sales_product_version_as_of
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
@@ -59,6 +59,12 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: str) -> DataF
 
 
 def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per sold product: orders, customers, units, revenue, margin, and rank and share in its category.
+
+    The rank uses the distributed ``rank_within`` and the share a per-category
+    total joined back, so a category holding most products is not ranked in
+    one task.
+    """
     per_product = fact.groupBy("product_key").agg(
         _distinct("order_number").alias("orders"),
         _distinct("customer_key").alias("customers"),
@@ -66,13 +72,15 @@ def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
         _sum0("sales_amount").alias("revenue"))
     dims = products.select("product_key", "product_number", "category", "cost")
     joined = per_product.join(dims, "product_key", "left")
-    by_category = Window.partitionBy("category")
-    ranked = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    total = F.sum("revenue").over(by_category)
-    return joined.select(
+    ranked = rank_within(joined, "category_rank", "category", "revenue", descending=True)
+    totals = joined.groupBy(F.col("category").alias("_total_category")).agg(
+        F.sum("revenue").alias("_category_revenue"))
+    with_total = ranked.join(totals, F.col("category").eqNullSafe(F.col("_total_category")))
+    total = F.col("_category_revenue")
+    return with_total.select(
         "product_key", "product_number", "category", "orders", "customers", "units", "revenue",
         (F.col("revenue") - F.col("units") * F.col("cost")).alias("margin"),
-        F.rank().over(ranked).cast("int").alias("category_rank"),
+        "category_rank",
         F.when(total != 0, F.col("revenue") / total).alias("category_share"))
 
 

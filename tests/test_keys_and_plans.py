@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.keys import assign_surrogate_key, quantile_groups
+from quarry.operators.keys import assign_surrogate_key, quantile_groups, rank_within
 from quarry.plans import gold, reports
 
 
@@ -55,3 +55,14 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<prd_id:bigint,prd_key:string,prd_cost:int>" in plan
     assert "PushedFilters" in plan
+
+
+def test_rank_within_matches_window_rank(spark):
+    from pyspark.sql import Window
+    rows = [(None if i % 13 == 0 else f"g{i % 4}", (i * 7) % 9 if i % 11 else None, i) for i in range(300)]
+    rows += [("g0", 5, -1)] * 50
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = sorted((r.id, r.g, r.v, r.rk) for r in rank_within(df, "rk", "g", "v").collect())
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    expected = sorted((r.id, r.g, r.v, r.rk) for r in df.withColumn("rk", F.rank().over(w)).collect())
+    assert got == expected
