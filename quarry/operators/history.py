@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.keys import number_rows
+
 
 def _descending_sort_value(c: Column, data_type: T.DataType) -> Column:
     """A value that sorts ascending exactly when ``c`` sorts descending."""
@@ -54,14 +56,41 @@ def keep_latest(df: DataFrame, keys: Sequence[str], latest: str,
     return best.select(*[F.col(f"_best._v_{c}").alias(c) for c in df.columns])
 
 
+def with_neighbor(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  columns: dict[str, str], offset: int) -> DataFrame:
+    """Add values of the next (``offset`` 1) or previous (-1) row of the same key in ``order``.
+
+    Rows are numbered once in global (keys, order) order with the distributed
+    numbering of ``quarry.operators.keys``; a row then meets its neighbour
+    through an equi-join on the position, which is unique, so no task ever
+    holds all rows of one key (NULL keys form one key, as in a window). The
+    neighbour's values are NULL where it belongs to another key or does not
+    exist. Rows tied in every order column are ordered arbitrarily.
+    """
+    full_order = [F.col(k).asc_nulls_first() for k in keys] + list(order)
+    numbered, _ = number_rows(df, "_position", full_order, None)
+    neighbor = numbered.select(
+        (F.col("_position") - F.lit(offset)).alias("_neighbor_position"),
+        *[F.col(k).alias(f"_neighbor_key_{i}") for i, k in enumerate(keys)],
+        *[F.col(src).alias(f"_neighbor_{name}") for name, src in columns.items()])
+    joined = numbered.join(neighbor, F.col("_position") == F.col("_neighbor_position"), "left")
+    same = F.col("_neighbor_position").isNotNull()
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_neighbor_key_{i}"))
+    return joined.select(*[F.col(c) for c in df.columns if c not in columns],
+                         *[F.when(same, F.col(f"_neighbor_{name}")).alias(name) for name in columns],
+                         same.alias("_has_neighbor"))
+
+
 def derive_end_dates(df: DataFrame, keys: Sequence[str], start: str, end: str,
                      tiebreak: Sequence[str] = ()) -> DataFrame:
     """A version ends where the next version of the same key starts; the last stays open.
 
     Versions are ordered by ``start`` ascending with NULLs first, then
     ``tiebreak``. The exported end value is replaced. Intervals are half-open:
-    no day is subtracted.
+    no day is subtracted. Columns keep their order.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(),
-                                          *[F.col(c).asc_nulls_first() for c in tiebreak])
-    return df.withColumn(end, F.lead(F.col(start)).over(w))
+    order = [F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
+    with_next = with_neighbor(df, keys, order, {end: start}, 1)
+    return with_next.select(*df.columns)
+

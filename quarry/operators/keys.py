@@ -33,7 +33,7 @@ def assign_surrogate_key(df: DataFrame, name: str, order: Sequence[str | Column]
     The key column comes first in the result. Rows equal in every ``order``
     column receive consecutive numbers in an unspecified order.
     """
-    return _number_rows(df, name, order, partitions)[0]
+    return number_rows(df, name, order, partitions)[0]
 
 
 def quantile_groups(df: DataFrame, name: str, order: Sequence[str | Column], groups: int,
@@ -44,7 +44,7 @@ def quantile_groups(df: DataFrame, name: str, order: Sequence[str | Column], gro
     The position of each row comes from the distributed numbering above, so no
     single task ever sees all rows.
     """
-    numbered, total = _number_rows(df, "_position_in_order", order, partitions)
+    numbered, total = number_rows(df, "_position_in_order", order, partitions)
     size, larger = divmod(total, groups)
     pos = F.col("_position_in_order")
     in_larger = larger * (size + 1)
@@ -57,8 +57,9 @@ def quantile_groups(df: DataFrame, name: str, order: Sequence[str | Column], gro
     return numbered.withColumn(name, group).drop("_position_in_order")
 
 
-def _number_rows(df: DataFrame, name: str, order: Sequence[str | Column],
-                 partitions: int | None) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, name: str, order: Sequence[str | Column],
+                partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Rows numbered 1..N in ``order`` (first column), and N; see the module notes."""
     spark = df.sparkSession
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -91,7 +92,7 @@ def rank_within(df: DataFrame, name: str, group: str, value: str, descending: bo
     is. NULL groups form one group, as in a window.
     """
     value_order = F.col(value).desc() if descending else F.col(value).asc()
-    numbered, _ = _number_rows(df, "_global_position", [F.col(group).asc_nulls_first(), value_order],
+    numbered, _ = number_rows(df, "_global_position", [F.col(group).asc_nulls_first(), value_order],
                                partitions)
     tie_start = numbered.groupBy(F.col(group).alias("_tie_group"), F.col(value).alias("_tie_value")).agg(
         F.min("_global_position").alias("_tie_start"))

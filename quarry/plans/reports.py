@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import days_between, load_date, match_key, month_start, whole_years_between
+from quarry.operators.history import with_neighbor
 from quarry.operators.keys import quantile_groups, rank_within
 from quarry.plans.gold import gold_from_extracts, sales_product_version_as_of
 from quarry.plans.silver import read_silver
@@ -262,20 +263,22 @@ def fulfillment_times_monthly(sales: DataFrame) -> DataFrame:
 
 
 def product_cost_changes(products: DataFrame) -> DataFrame:
-    """Cost change from each product version to the next, in rebuilt version order."""
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(
-        F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in ("prd_cost", "prd_nm", "prd_line", "prd_end_dt")])
-    prev = products.select(
-        "cat_id", "prd_key", "prd_id", "prd_start_dt",
-        F.lag("prd_id").over(w).alias("prev_prd_id"),
-        F.lag("prd_cost").over(w).alias("prev_cost"),
+    """Cost change from each product version to the next, in rebuilt version order.
+
+    Each version meets its predecessor through ``with_neighbor`` (a join on a
+    distributed numbering), not a window, so a product with very many versions
+    is not ordered in one task.
+    """
+    order = [F.col("prd_start_dt").asc_nulls_first(), F.col("prd_id").asc_nulls_first(),
+             *[F.col(c).asc_nulls_first() for c in ("prd_cost", "prd_nm", "prd_line", "prd_end_dt")]]
+    prev = with_neighbor(products.withColumns({"_id": F.col("prd_id"), "_cost": F.col("prd_cost"),
+                                               "_start": F.col("prd_start_dt")}),
+                         ["cat_id", "prd_key"], order,
+                         {"prev_prd_id": "_id", "prev_cost": "_cost", "_prev_start": "_start"}, -1)
+    return prev.where(F.col("_has_neighbor")).select(
+        "cat_id", "prd_key", "prd_id", "prev_prd_id", "prd_start_dt", "prev_cost",
         F.col("prd_cost").alias("cost"),
-        F.lag("prd_start_dt").over(w).alias("_prev_start"),
-        F.row_number().over(w).alias("_n"))
-    return prev.where(F.col("_n") > 1).select(
-        "cat_id", "prd_key", "prd_id", "prev_prd_id", "prd_start_dt", "prev_cost", "cost",
-        (F.col("cost") - F.col("prev_cost")).alias("cost_change"),
+        (F.col("prd_cost") - F.col("prev_cost")).alias("cost_change"),
         days_between("_prev_start", "prd_start_dt").alias("days_valid_before"))
 
 

@@ -47,7 +47,9 @@ def silver_products(raw: DataFrame, as_of: str, as_written: bool = False) -> Dat
     Validity is computed on the full raw key before the key is split. With
     ``as_written`` the product number is cut to the length of the product name.
     """
-    df = derive_end_dates(raw, ["prd_key"], "prd_start_dt", "prd_end_dt", ["prd_id"])
+    # Columns after prd_id only order versions that are otherwise tied, so reruns agree.
+    df = derive_end_dates(raw, ["prd_key"], "prd_start_dt", "prd_end_dt",
+                          ["prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"])
     df = split_product_key(df, "prd_key", "cat_id", "prd_nm" if as_written else None)
     df = fill_null_measure(df, "prd_cost", 0)
     df = decode_product_line(df, "prd_line")

@@ -7,6 +7,7 @@ SELECT prd_id,
   CASE upper(trim(prd_line, ' ')) WHEN 'R' THEN 'Road' WHEN 'M' THEN 'Mountain' WHEN 'S' THEN 'Other Sales'
        WHEN 'T' THEN 'Touring' ELSE 'n/a' END AS prd_line,
   CAST(prd_start_dt AS DATE) AS prd_start_dt,
-  CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST) AS DATE) AS prd_end_dt,
+  CAST(lead(prd_start_dt) OVER (PARTITION BY prd_key ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST,
+    prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST, prd_end_dt ASC NULLS FIRST) AS DATE) AS prd_end_dt,
   TIMESTAMP '2026-01-01 00:00:00' AS dwh_create_date
 FROM crm_prd_info
