@@ -37,6 +37,17 @@ def enrich_left(base: DataFrame, base_key: str,
     return out
 
 
+def join_categories(products: DataFrame, categories: DataFrame, product_key: str = "cat_id",
+                    category_key: str = "id") -> DataFrame:
+    """Inner join of products to their category; products of an unknown category drop out.
+
+    A category id occurring twice in the master gives the product twice.
+    """
+    cats = categories.withColumn("_category_match", match_key(category_key))
+    return (products.join(cats, match_key(product_key) == F.col("_category_match"), "inner")
+            .drop("_category_match"))
+
+
 def find_orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key (anti-join).
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import NOT_AVAILABLE, match_key
 from quarry.operators.cleanse import current_versions, resolve_by_precedence
-from quarry.operators.joins import enrich_left
+from quarry.operators.joins import enrich_left, join_categories
 from quarry.operators.keys import assign_surrogate_key
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
@@ -52,8 +52,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category; products of unknown categories drop out."""
     current = current_versions(products, "prd_end_dt")
-    cats = categories.select(match_key("id").alias("_cat_key"), "id", "cat", "subcat", "maintenance")
-    joined = current.join(cats, match_key("cat_id") == F.col("_cat_key"), "inner")
+    joined = join_categories(current, categories.select("id", "cat", "subcat", "maintenance"))
     shaped = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("id").alias("category_id"),

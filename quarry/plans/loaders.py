@@ -25,7 +25,7 @@ from quarry.session import load_time, shared_dir, work_dir
 from quarry.sources.audit import AUDIT_COLUMNS, LoadAudit
 from quarry.sources.extracts import read_extract
 from quarry.sources.feeds import MAX_ERRORS, parse_feed_lines
-from quarry.sources.schemas import EXTRACTS
+from quarry.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS, conform_to_schema
 from quarry.sources.tables import Warehouse
 
 WrittenHook = Callable[[str, str], None]
@@ -90,7 +90,8 @@ class Loader:
                    report.groupBy("feed").agg(F.sum("rows_rejected").alias("rejects")).collect()}
         self.warehouse.full_refresh(parsed.rejects(), "bronze", "feed_rejects")
         for feed in EXTRACTS:
-            self._write(lambda feed=feed: parsed.accepted(feed), "bronze", feed, int(rejects.get(feed) or 0))
+            self._write(lambda feed=feed: conform_to_schema(parsed.accepted(feed), EXTRACT_SCHEMAS[feed]),
+                        "bronze", feed, int(rejects.get(feed) or 0))
         return report
 
     def load_silver(self) -> DataFrame:

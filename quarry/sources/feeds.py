@@ -189,3 +189,13 @@ def parse_feed_lines(lines: DataFrame, max_errors: int = MAX_ERRORS,
         parsed = {feed: df.checkpoint(eager=True) for feed, df in parsed.items()}
         files = files.checkpoint(eager=True)
     return FeedLoad(parsed, max_errors, files)
+
+
+def bulk_load(spark: SparkSession, landing_dir: str, max_errors: int = MAX_ERRORS,
+              schemas: dict[str, T.StructType] = EXTRACT_SCHEMAS) -> FeedLoad:
+    """Read every CSV file under ``landing_dir`` and parse it by position against its feed's schema.
+
+    ``FeedLoad.accepted(feed)`` gives a feed's typed rows, ``rejects()`` the
+    quarantined lines and ``file_stats()`` the per-file report.
+    """
+    return parse_feed_lines(read_landed_lines(spark, landing_dir), max_errors, schemas)

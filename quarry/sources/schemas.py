@@ -89,6 +89,25 @@ CODED_COLUMNS: tuple[tuple[str, str], ...] = (
 )
 
 
+def conform_to_schema(df, schema: T.StructType, text_limit: int = TEXT_LIMIT):
+    """Cast ``df`` to ``schema`` by column name, failing the write on text over ``text_limit``.
+
+    The check is an expression evaluated as rows are written, so a table is
+    never stored with an over-long value and no separate pass is needed.
+    """
+    from pyspark.sql import functions as F
+
+    columns = []
+    for f in schema.fields:
+        value = F.col(f.name).cast(f.dataType)
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(F.char_length(value) > text_limit, F.raise_error(F.concat(
+                F.lit(f"{f.name} longer than {text_limit} characters: "), value)).cast("string")
+            ).otherwise(value)
+        columns.append(value.alias(f.name))
+    return df.select(*columns)
+
+
 def text_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 

@@ -66,3 +66,27 @@ def test_landed_files_are_numbered_like_the_lines_table(spark):
     got = sorted((r.file_name, r.line_no, r.line) for r in read_landed_lines(spark, root).collect())
     assert got == [("source_erp/LOC_A101_0000.csv", i + 1, text.rstrip("\r"))
                    for i, text in enumerate(LOCATION_LINES)]
+
+
+def test_conform_refuses_long_text(spark):
+    import pytest
+    from pyspark.sql import types as T
+
+    from quarry.sources.schemas import conform_to_schema
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    ok = spark.createDataFrame([(1, "a" * 50)], "id int, name string")
+    assert conform_to_schema(ok, schema).schema == schema
+    too_long = spark.createDataFrame([(1, "ä" * 51)], "id int, name string")
+    with pytest.raises(Exception):
+        conform_to_schema(too_long, schema).collect()
+
+
+def test_bulk_load_from_a_landing_folder(spark):
+    from quarry.sources.feeds import bulk_load
+    root = tempfile.mkdtemp(prefix="landing-")
+    os.makedirs(os.path.join(root, "source_erp"))
+    with open(os.path.join(root, "source_erp", "LOC_A101_0000.csv"), "w", newline="") as f:
+        f.write("\n".join(LOCATION_LINES) + "\n")
+    loaded = bulk_load(spark, root)
+    assert sorted(tuple(r) for r in loaded.accepted("erp_loc_a101").collect()) == [("AW-0001", " usa "), ("AW-0002", None)]
+    assert loaded.rejects().count() == 3
