@@ -19,9 +19,10 @@ from quarry.operators.quality import (after_load_date, bad_measures, check_date_
                                       text_length_violations, union_all, untrimmed)
 from quarry.plans.gold import Gold, gold_from_extracts
 from quarry.plans.silver import read_silver
-from quarry.session import load_time
+from quarry.session import load_time, work_dir
 from quarry.sources.extracts import read_extract, read_extracts
 from quarry.sources.schemas import BUSINESS_KEYS, CODED_COLUMNS, EXTRACTS, TEXT_LIMIT
+from quarry.sources.tables import Warehouse
 
 # Raw gender values accepted as they are, compared upper-cased without trailing spaces.
 ACCEPTED_RAW_GENDERS = ("FEMALE", "MALE", "N/A")
@@ -310,9 +311,17 @@ def customer_dedup_summary_job(spark: SparkSession, source_dir: str) -> DataFram
     return customer_dedup_summary(read_extract(spark, source_dir, "crm_cust_info"))
 
 
+def _stored(spark: SparkSession, report: DataFrame, layer: str, purpose: str) -> DataFrame:
+    """Store a report as ``<layer>.quality_report`` in a new warehouse and read it back."""
+    warehouse = Warehouse(spark, work_dir(spark, purpose))
+    warehouse.full_refresh(report, layer, "quality_report")
+    return warehouse.table(layer, "quality_report")
+
+
 def silver_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     as_of = load_time(spark)
-    return silver_quality_report(read_silver(spark, source_dir, as_of), as_of)
+    return _stored(spark, silver_quality_report(read_silver(spark, source_dir, as_of), as_of),
+                   "silver", "silver-checks")
 
 
 def null_order_numbers_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -320,7 +329,7 @@ def null_order_numbers_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold_quality_report(gold_from_extracts(spark, source_dir))
+    return _stored(spark, gold_quality_report(gold_from_extracts(spark, source_dir)), "gold", "gold-checks")
 
 
 def reconcile_sales_job(spark: SparkSession, source_dir: str) -> DataFrame:
