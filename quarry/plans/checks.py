@@ -7,6 +7,8 @@ it found nothing.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,7 +151,7 @@ def customer_dedup_summary(raw_customers: DataFrame) -> DataFrame:
          .otherwise(F.col("_undated")) >= 2).alias("tied"))
 
 
-def silver_quality_report(silver: dict[str, DataFrame], as_of: str) -> DataFrame:
+def silver_quality_report(silver: Mapping[str, DataFrame], as_of: str) -> DataFrame:
     """The sixteen silver checks, one row each, with true violation counts."""
     cust, prd = silver["crm_cust_info"], silver["crm_prd_info"]
     sales, demo, loc = silver["crm_sales_details"], silver["erp_cust_az12"], silver["erp_loc_a101"]

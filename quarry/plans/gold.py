@@ -9,6 +9,7 @@ first, so the dimensions are the build sides.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
 class Gold:
     """The star schema built from one set of silver tables."""
 
-    silver: dict[str, DataFrame]
+    silver: Mapping[str, DataFrame]
     dim_customers: DataFrame
     dim_products: DataFrame
 
@@ -128,7 +129,7 @@ class Gold:
                           STAR_CUSTOMER_COLUMNS, STAR_PRODUCT_COLUMNS)
 
 
-def build_gold(silver: dict[str, DataFrame]) -> Gold:
+def build_gold(silver: Mapping[str, DataFrame]) -> Gold:
     dc = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     dp = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     return Gold(silver, dc, dp)

@@ -8,6 +8,8 @@ on the raw product key for the validity window.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions import int_to_date
@@ -102,15 +104,37 @@ SILVER_TRANSFORMS = {
 }
 
 
-def build_silver(raw: dict[str, DataFrame], as_of: str) -> dict[str, DataFrame]:
+class SilverTables(Mapping[str, DataFrame]):
+    """The six silver tables under the raw tables' names, each built on first use.
+
+    Building a table can start Spark work (product validity freezes a
+    numbering), so a job that needs only sales never pays for products.
+    """
+
+    def __init__(self, raw: Callable[[str], DataFrame], as_of: str):
+        self._raw = raw
+        self._as_of = as_of
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = SILVER_TRANSFORMS[name](self._raw(name), self._as_of)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SILVER_TRANSFORMS)
+
+    def __len__(self) -> int:
+        return len(SILVER_TRANSFORMS)
+
+
+def build_silver(raw: Mapping[str, DataFrame], as_of: str) -> SilverTables:
     """All six silver tables from the six raw tables, under the raw tables' names."""
-    return {name: fn(raw[name], as_of) for name, fn in SILVER_TRANSFORMS.items()}
+    return SilverTables(lambda name: raw[name], as_of)
 
 
-def read_silver(spark: SparkSession, source_dir: str, as_of: str | None = None) -> dict[str, DataFrame]:
-    as_of = as_of or load_time(spark)
-    return {name: fn(read_extract(spark, source_dir, name), as_of)
-            for name, fn in SILVER_TRANSFORMS.items()}
+def read_silver(spark: SparkSession, source_dir: str, as_of: str | None = None) -> SilverTables:
+    return SilverTables(lambda name: read_extract(spark, source_dir, name), as_of or load_time(spark))
 
 
 # Jobs over a folder of raw extracts, at the session's load time.
