@@ -12,10 +12,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import match_key
 
 
+def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str,
+                how: str = "inner", partitions: int | None = None) -> DataFrame:
+    """Equi-join ``big`` to ``small`` with hot keys of ``big`` split over several tasks.
+
+    A key is hot when it holds at least one partition's share of ``big``'s rows
+    (so at most ``partitions`` keys qualify, and only their counts reach the
+    driver). A hot key's rows get a salt from a hash of the row, up to one salt
+    per partition's share, and the matching ``small`` rows are repeated once
+    per salt, so its rows are joined by that many tasks instead of one; other
+    keys use salt 0. Every ``big`` row meets every ``small`` row of its key
+    exactly once, so the result equals the plain join. ``small_key`` is a
+    column of ``small`` holding the same key values as ``big_key``.
+    """
+    spark = big.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = big.withColumn("_join_key", big_key)
+    total = keyed.count()
+    per_partition = max(1, -(-total // n))
+    hot = (keyed.where(F.col("_join_key").isNotNull()).groupBy("_join_key").count()
+           .where(F.col("count") >= per_partition).collect())
+    if not hot:
+        return keyed.join(small, F.col("_join_key") == F.col(small_key), how).drop("_join_key")
+    salts = spark.createDataFrame(
+        [(r["_join_key"], -(-r["count"] // per_partition)) for r in hot],
+        T.StructType([T.StructField("_hot_key", keyed.schema["_join_key"].dataType),
+                      T.StructField("_salts", T.LongType())]))
+    hot_salts = F.broadcast(salts)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = (keyed.join(hot_salts, F.col("_join_key") == F.col("_hot_key"), "left")
+                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0).cast("long"))
+                              .otherwise(F.pmod(row_hash, F.col("_salts"))))
+                  .drop("_hot_key", "_salts"))
+    salted_small = (small.join(hot_salts, F.col(small_key) == F.col("_hot_key"), "left")
+                    .withColumn("_small_salt", F.explode(F.sequence(
+                        F.lit(0).cast("long"), F.coalesce(F.col("_salts"), F.lit(1).cast("long")) - 1)))
+                    .drop("_hot_key", "_salts"))
+    cond = (F.col("_join_key") == F.col(small_key)) & (F.col("_salt") == F.col("_small_salt"))
+    return salted_big.join(salted_small, cond, how).drop("_join_key", "_salt", "_small_salt")
+
+
 def key_equals(left: Column, right: Column) -> Column:
     """Text keys equal when upper-cased with trailing spaces removed; NULL never matches."""
     return match_key(left) == match_key(right)

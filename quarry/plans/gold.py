@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import NOT_AVAILABLE, match_key
 from quarry.operators.cleanse import current_versions, resolve_by_precedence
-from quarry.operators.joins import enrich_left, join_categories
+from quarry.operators.joins import enrich_left, join_categories, salted_join
 from quarry.operators.keys import assign_surrogate_key
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
@@ -78,7 +78,9 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                extra_customer: tuple[str, ...] = (), extra_product: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with surrogate keys; sales of unknown customers or products drop out.
 
-    The current product version is used whatever the order date. Dimension
+    The current product version is used whatever the order date. Customers
+    or products holding a large share of the lines are salted (``salted_join``),
+    so one bulk account does not land in a single task. Dimension
     attributes named in ``extra_*`` are carried through the same joins, which
     gives the wide star rows without joining the fact back to the dimensions.
     """
@@ -86,9 +88,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                             *extra_customer)
     prod = products.select(match_key("product_number").alias("_product_match"), "product_key",
                            *extra_product)
-    joined = (sales
-              .join(cust, F.col("sls_cust_id") == F.col("_customer_id"), "inner")
-              .join(prod, match_key("sls_prd_key") == F.col("_product_match"), "inner"))
+    with_customer = salted_join(sales, cust, F.col("sls_cust_id"), "_customer_id")
+    joined = salted_join(with_customer, prod, match_key("sls_prd_key"), "_product_match")
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
