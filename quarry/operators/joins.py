@@ -17,33 +17,43 @@ from pyspark.sql import types as T
 from quarry.functions import match_key
 
 
-def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str,
-                how: str = "inner", partitions: int | None = None) -> DataFrame:
-    """Equi-join ``big`` to ``small`` with hot keys of ``big`` split over several tasks.
-
-    A key is hot when it holds at least one partition's share of ``big``'s rows
-    (so at most ``partitions`` keys qualify, and only their counts reach the
-    driver). A hot key's rows get a salt from a hash of the row, up to one salt
-    per partition's share, and the matching ``small`` rows are repeated once
-    per salt, so its rows are joined by that many tasks instead of one; other
-    keys use salt 0. Every ``big`` row meets every ``small`` row of its key
-    exactly once, so the result equals the plain join. ``small_key`` is a
-    column of ``small`` holding the same key values as ``big_key``.
+def hot_keys(df: DataFrame, key: Column, partitions: int | None = None) -> DataFrame | None:
+    """Keys of ``df`` holding at least one partition's share of its rows, with a salt count each.
+
+    At most ``partitions`` keys can qualify, so the list that reaches the
+    driver is bounded. The count reads no column and the aggregation reads
+    only the key, combined map-side. Returns None when no key is hot.
     """
-    spark = big.sparkSession
+    spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = big.withColumn("_join_key", big_key)
-    total = keyed.count()
+    total = df.count()
     per_partition = max(1, -(-total // n))
-    hot = (keyed.where(F.col("_join_key").isNotNull()).groupBy("_join_key").count()
+    keyed = df.select(key.alias("_hot_key"))
+    hot = (keyed.where(F.col("_hot_key").isNotNull()).groupBy("_hot_key").count()
            .where(F.col("count") >= per_partition).collect())
     if not hot:
-        return keyed.join(small, F.col("_join_key") == F.col(small_key), how).drop("_join_key")
-    salts = spark.createDataFrame(
-        [(r["_join_key"], -(-r["count"] // per_partition)) for r in hot],
-        T.StructType([T.StructField("_hot_key", keyed.schema["_join_key"].dataType),
+        return None
+    return spark.createDataFrame(
+        [(r["_hot_key"], -(-r["count"] // per_partition)) for r in hot],
+        T.StructType([T.StructField("_hot_key", keyed.schema["_hot_key"].dataType),
                       T.StructField("_salts", T.LongType())]))
-    hot_salts = F.broadcast(salts)
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str,
+                hot: DataFrame | None, how: str = "inner") -> DataFrame:
+    """Equi-join ``big`` to ``small`` with the ``hot`` keys (see :func:`hot_keys`) split over tasks.
+
+    A hot key's ``big`` rows get a salt from a hash of the row, one of its salt
+    count, and the matching ``small`` rows are repeated once per salt, so the
+    key is joined by that many tasks instead of one; other keys use salt 0.
+    Every ``big`` row meets every ``small`` row of its key exactly once, so the
+    result equals the plain join. ``small_key`` is a column of ``small`` holding
+    the same key values as ``big_key``.
+    """
+    keyed = big.withColumn("_join_key", big_key)
+    if hot is None:
+        return keyed.join(small, F.col("_join_key") == F.col(small_key), how).drop("_join_key")
+    hot_salts = F.broadcast(hot)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (keyed.join(hot_salts, F.col("_join_key") == F.col("_hot_key"), "left")
                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0).cast("long"))

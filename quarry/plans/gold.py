@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import NOT_AVAILABLE, match_key
 from quarry.operators.cleanse import current_versions, resolve_by_precedence
-from quarry.operators.joins import enrich_left, join_categories, salted_join
+from quarry.operators.joins import enrich_left, hot_keys, join_categories, salted_join
 from quarry.operators.keys import assign_surrogate_key
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
@@ -88,8 +88,11 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                             *extra_customer)
     prod = products.select(match_key("product_number").alias("_product_match"), "product_key",
                            *extra_product)
-    with_customer = salted_join(sales, cust, F.col("sls_cust_id"), "_customer_id")
-    joined = salted_join(with_customer, prod, match_key("sls_prd_key"), "_product_match")
+    # Hot keys are found on the sales lines themselves, before any join runs.
+    hot_customers = hot_keys(sales, F.col("sls_cust_id"))
+    hot_products = hot_keys(sales, match_key("sls_prd_key"))
+    with_customer = salted_join(sales, cust, F.col("sls_cust_id"), "_customer_id", hot_customers)
+    joined = salted_join(with_customer, prod, match_key("sls_prd_key"), "_product_match", hot_products)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
