@@ -17,24 +17,33 @@ from pyspark.sql import types as T
 from quarry.functions import match_key
 
 
-def hot_keys(df: DataFrame, key: Column, partitions: int | None = None) -> DataFrame | None:
+# Below this many rows one task joins a key quickly, so it is not worth salting.
+MIN_HOT_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: Column, partitions: int | None = None,
+             min_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
     """Keys of ``df`` holding at least one partition's share of its rows, with a salt count each.
 
-    At most ``partitions`` keys can qualify, so the list that reaches the
-    driver is bounded. The count reads no column and the aggregation reads
-    only the key, combined map-side. Returns None when no key is hot.
+    A key also needs ``min_rows`` rows to count as hot. At most ``partitions``
+    keys can qualify, so the list that reaches the driver is bounded. The
+    count reads no column; when the table is too small for any key to be hot
+    nothing more runs, else one aggregation reads only the key, combined
+    map-side. Returns None when no key is hot.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = df.count()
-    per_partition = max(1, -(-total // n))
+    if total < min_rows:
+        return None
+    per_partition = max(1, -(-total // n), min_rows)
     keyed = df.select(key.alias("_hot_key"))
     hot = (keyed.where(F.col("_hot_key").isNotNull()).groupBy("_hot_key").count()
            .where(F.col("count") >= per_partition).collect())
     if not hot:
         return None
     return spark.createDataFrame(
-        [(r["_hot_key"], -(-r["count"] // per_partition)) for r in hot],
+        [(r["_hot_key"], -(-r["count"] * n // total)) for r in hot],
         T.StructType([T.StructField("_hot_key", keyed.schema["_hot_key"].dataType),
                       T.StructField("_salts", T.LongType())]))
 
