@@ -21,7 +21,7 @@ from quarry.session import shared_dir
 
 SIZES = (4, 6)  # bytes of the smallest and the largest n-gram
 TRAINING_TEXTS = 4000  # for each label, at most
-FEATURES = 2048
+FEATURES = 1024
 LEAST_TEXTS = 5  # toxic training texts that must contain an n-gram
 _MAYBE = 1 << 20
 
@@ -82,8 +82,8 @@ def _toxic_grams(sample: DataFrame) -> np.ndarray:
     return np.sort(rows.toArrow().column("code").to_numpy().astype(np.int64).view(np.uint64))
 
 
-def _log_count_ratios(sample: DataFrame, known: Grams) -> np.ndarray:
-    """For each n-gram, log of its share among toxic texts over its share among others."""
+def _log_count_ratios(sample: DataFrame, known: Grams) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram, log of its share among toxic texts over its share among others, and the former share."""
     shared = sample.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,18 +92,20 @@ def _log_count_ratios(sample: DataFrame, known: Grams) -> np.ndarray:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
             for start, texts in slices(batch.column("text")):
                 text, gram = shared.value.found(texts)
-                np.add.at(counts, (toxic[start + text], gram), 1)
+                for label in (0, 1):
+                    counts[label] += np.bincount(gram[toxic[start + text] == label], minlength=counts.shape[1])
         yield pa.RecordBatch.from_pydict({"counts": pa.array([counts.tobytes()], pa.binary())})
 
     parts = sample.select("text", "toxic").coalesce(8).mapInArrow(count, "counts binary").collect()
     counts = sum(np.frombuffer(bytes(r["counts"]), np.int64) for r in parts).reshape(2, -1) + 1.0
-    return np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
+    toxic, other = counts[1] / counts[1].sum(), counts[0] / counts[0].sum()
+    return np.log(toxic / other), toxic
 
 
-def _regression(x: np.ndarray, y: np.ndarray, prior: float, ridge: float = 1e-4, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient descent; ``prior`` is the share of ones outside the sample."""
+def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 1e-5, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Logistic regression by accelerated gradient descent; both labels weigh the same in total."""
     x = np.hstack((x, np.ones((len(x), 1), np.float32)))
-    weight = np.where(y == 1, prior / max(1, (y == 1).sum()), (1 - prior) / max(1, (y == 0).sum())).astype(np.float32)
+    weight = (0.5 / np.bincount(y.astype(int), minlength=2)[y.astype(int)]).astype(np.float32)
     probe = np.ones(x.shape[1], np.float32)
     for _ in range(20):  # power iteration: the largest curvature bounds the step
         probe = x.T @ (weight * (x @ probe))
@@ -136,8 +138,8 @@ def fit_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> T
     codes = _toxic_grams(sample)
     if not len(codes):
         return none
-    ratios = _log_count_ratios(sample, Grams.of(codes))
-    best = np.sort(np.argsort(-ratios, kind="stable")[:FEATURES])
+    ratios, share = _log_count_ratios(sample, Grams.of(codes))
+    best = np.sort(np.argsort(-ratios * share, kind="stable")[:FEATURES])  # telling and frequent
     chosen, ratios = Grams.of(codes[best]), ratios[best]
     shared = labelled.sparkSession.sparkContext.broadcast(chosen)
 
@@ -153,7 +155,7 @@ def fit_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> T
     rows = sample.select("text", "toxic").mapInArrow(features, "toxic int, bits binary").collect()
     bits = np.frombuffer(b"".join(bytes(r["bits"]) for r in rows), np.uint8).reshape(len(rows), -1)
     x = np.unpackbits(bits, axis=1, count=len(best)) * ratios.astype(np.float32)
-    weights, bias = _regression(x, np.array([r["toxic"] for r in rows], np.float32), prior)
+    weights, bias = _regression(x, np.array([r["toxic"] for r in rows], np.float32))
     return ToxicityModel(chosen, weights * ratios, bias)
 
 
