@@ -92,6 +92,17 @@ def fit_languages(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) ->
     return LanguageModel(languages, landmarks, weights.astype(np.float32))
 
 
+def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of each text."""
+    names = np.array([*model.languages, UNDETERMINED], object)
+    if len(names) == 1:
+        return names.repeat(len(texts)), np.zeros(len(texts))
+    scores = model.scores(presence(texts))
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    return (names[np.where(letters, scores.argmax(axis=1), -1)],
+            np.where(letters, np.clip((scores.max(axis=1) + 1) / 2, 0, 1), 0))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: doc_id, lang_pred and score (0 to 1).
 
@@ -101,22 +112,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNDETERMINED], object)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column("text")):
-                best, score = np.full(len(texts), -1), np.zeros(len(texts))
-                if len(names) > 1:
-                    scores = shared.value.scores(presence(texts))
-                    letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                    best = np.where(letters, scores.argmax(axis=1), -1)
-                    score = np.where(letters, np.clip((scores.max(axis=1) + 1) / 2, 0, 1), 0)
+                lang, score = predict(shared.value, texts)
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")[start:start + len(texts)],
-                                                  "lang_pred": pa.array(names[best], pa.string()),
-                                                  "score": pa.array(score, pa.float64())})
+                                                  "lang_pred": pa.array(lang, pa.string()), "score": pa.array(score, pa.float64())})
 
     return docs.select("doc_id", "text").mapInArrow(
-        predict, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double")
+        describe, f"doc_id {dict(docs.dtypes)['doc_id']}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language can be told, unchanged but for a missing ``lang``, which is filled in."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("lang")
+            for start, texts in slices(batch.column("text")):
+                lang = pa.array(predict(shared.value, texts)[0], pa.string())
+                part = batch.slice(start, len(texts))
+                part = part.set_column(at, part.schema.field(at), pc.coalesce(part.column(at), lang.cast(part.column(at).type)))
+                yield part.filter(pc.not_equal(lang, UNDETERMINED))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
