@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.texts import texts_of
 from quarry.llm.words import mix, ngrams, slices, split_words
 from quarry.session import shared_dir
 
@@ -142,8 +143,7 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
     first = windows.groupBy("run").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")) \
         .filter("other_id < last_id").select("run", "other_id").checkpoint()
     pairs = windows.join(first, "run").filter("doc_id <> other_id").select("doc_id", "other_id").distinct().checkpoint()
-    wanted = pairs.select("doc_id").union(pairs.select("other_id")).distinct()
-    needed = texts.join(wanted, "doc_id", "left_semi").checkpoint()
+    needed = texts_of(texts, pairs.select("doc_id").union(pairs.select("other_id")))
     both = (pairs.join(needed, "doc_id")
             .join(needed.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id"))
     return both.select("doc_id", "other_id", "text", "other_text").mapInArrow(

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.words import mix, ngrams, shingles, slices, split_words
+from quarry.llm.texts import texts_of
+from quarry.llm.words import ngrams, shingles, slices, split_words
 from quarry.session import shared_dir
 
 COORDINATES = 64
@@ -69,7 +70,7 @@ def _required(size: int, threshold: Fraction) -> int:
 
 
 def _points(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
-    """Per document: size and digest of its set, its point and its cells."""
+    """Per document: the size of its set, its point and its cells."""
     totals = docs.sparkSession.sparkContext.broadcast(_group_totals(docs, n))
 
     def describe(batches):
@@ -79,14 +80,12 @@ def _points(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
                 points.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=COORDINATES))
                 order = np.lexsort((grams, totals.value[_group(grams)]))
                 cells.append(grams[order[:len(grams) - _required(len(grams), threshold) + 1]].view(np.int64))
-            digest = [[int(mix(g, seed).sum(dtype=np.uint64).view(np.int64)) for g in sets] for seed in (1, 2)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), "n_shingles": pa.array([len(g) for g in sets], pa.int64()),
-                "digest_1": pa.array(digest[0], pa.int64()), "digest_2": pa.array(digest[1], pa.int64()),
                 "point": pa.array(points, pa.list_(pa.int32())), "cells": pa.array(cells, pa.list_(pa.int64()))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, digest_1 long, digest_2 long, point array<int>, cells array<long>")
+        describe, "doc_id long, n_shingles long, point array<int>, cells array<long>")
 
 
 def _may_link(threshold: Fraction) -> str:
@@ -99,29 +98,22 @@ def _may_link(threshold: Fraction) -> str:
 
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
     """Those pairs (a, b) whose whole n-gram sets reach the threshold."""
-    def keep_sets(batches):
-        for rows, sets in _sets(batches, n):
-            yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id"),
-                                              "grams": pa.array([g.tobytes() for g in sets], pa.binary())})
-
-    def compare(batches):
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column("a_grams"), batch.column("b_grams")
             linked = []
             for i in range(batch.num_rows):
-                x, y = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (a, b))
-                both = np.concatenate((x, y))
+                words = split_words(pa.concat_arrays([batch.column(x)[i:i + 1] for x in ("a_text", "b_text")]))
+                grams = ngrams(words.hashes, n)
+                both = np.concatenate([np.unique(shingles(words, x, grams, n)) for x in (0, 1)])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
                 linked.append(common * threshold.denominator >= (len(both) - common) * threshold.numerator)
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.mapInArrow(keep_sets, "doc_id long, grams binary").checkpoint()
-    with_sets = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("a_grams")), "a")
-                 .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("b_grams")), "b"))
-    return with_sets.select("a", "b", "a_grams", "b_grams").mapInArrow(compare, "a long, b long").distinct().checkpoint()
+    texts = texts_of(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")))
+    side = {x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"{x}_text")) for x in "ab"}
+    return (pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "a_text", "b_text")
+            .mapInArrow(compare, "a long, b long").distinct().checkpoint())
 
 
 def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float | Fraction = 0.8) -> DataFrame:
@@ -137,16 +129,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float | F
     threshold = Fraction(str(threshold))
     points = _points(docs, shingle_words, threshold).checkpoint()
     usable = points.filter("n_shingles > 0 and doc_id is not null")
-    # Tables of one row per key are checkpointed before they are joined: the join then has
-    # exchanges of its own, whose partitions Spark can split where one key has very many rows.
-    same = usable.groupBy("digest_1", "digest_2").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    copies = usable.select("doc_id", "digest_1", "digest_2").join(same, ["digest_1", "digest_2"]) \
-        .filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-
-    # One document stands for all with the same set.
-    distinct = usable.join(same.select("digest_1", "digest_2", F.col("first_id").alias("doc_id")),
-                           ["digest_1", "digest_2", "doc_id"], "left_semi")
-    members = distinct.select("doc_id", F.explode("cells").alias("cell"))
+    members = usable.select("doc_id", F.explode("cells").alias("cell"))
+    # The table of one row per cell is checkpointed before it is joined: the join then has
+    # exchanges of its own, whose partitions Spark can split where one cell has very many rows.
     cells = members.groupBy("cell").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")) \
         .filter("first_id < last_id").select("cell", "first_id").checkpoint()
     shared = members.join(cells, "cell").checkpoint()
@@ -155,8 +140,9 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float | F
         F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size"), F.col("point").alias(f"{x}_point"))
         for x in "ab"}
     to_first = shared.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct()
-    candidates = to_first.join(point["a"], "a").join(point["b"], "b").filter(_may_link(threshold)).select("a", "b").distinct()
-    links = _verified(candidates.checkpoint(), docs, shingle_words, threshold)
+    candidates = to_first.join(point["a"], "a").join(point["b"], "b").filter(_may_link(threshold)) \
+        .select("a", "b").distinct().checkpoint()
+    links = _verified(candidates, docs, shingle_words, threshold)
 
     # What shares a cell but is not connected yet is compared pair by pair.
     so_far = connected_components(links)
@@ -174,7 +160,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float | F
     others = side["a"].filter("a_apart").join(side["b"], "cell").filter(condition).select("a", "b").distinct()
     more = _verified(others.join(candidates, ["a", "b"], "left_anti").checkpoint(), docs, shingle_words, threshold)
 
-    groups = connected_components(links.union(more).union(copies)).withColumnRenamed("node", "doc_id")
+    groups = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     return (points.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
