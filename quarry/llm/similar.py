@@ -5,7 +5,9 @@ similarity of their sets reaches the threshold. The join loses no link and compa
 pairs:
 
 1. The n-grams are hashed into groups, and the counts per group are the document's point.
-   The overlap of two sets is at most the summed minima of their points' coordinates.
+   The overlap of two sets is at most the summed minima of their points' coordinates. Over
+   many more groups, more still for long texts, only the counts' parities are kept, one bit
+   each: where they differ, the sets do too.
 2. Points are reached through cells. Linked sets must share one of the first
    ``n - ceil(threshold * n) + 1`` n-grams in any fixed order, so each of these is a cell.
    The order puts n-grams of rarely used groups first, by the group totals of the whole
@@ -33,6 +35,7 @@ from quarry.llm.words import ngrams, shingles, slices, split_words
 from quarry.session import shared_dir
 
 COORDINATES = 64
+PARITIES = 1024
 ORDER_GROUPS = 1 << 14
 
 
@@ -49,6 +52,12 @@ def _group(grams: np.ndarray) -> np.ndarray:
     return (grams % np.uint64(ORDER_GROUPS)).astype(np.int64)
 
 
+def _parities(grams: np.ndarray, groups: int) -> np.ndarray:
+    """Whether each of so many groups holds an odd number of n-grams, 64 groups in a number."""
+    odd = np.bincount((grams >> np.uint64(40) & np.uint64(groups - 1)).astype(np.int64), minlength=groups) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _group_totals(docs: DataFrame, n: int) -> np.ndarray:
     """How many n-grams of all documents fall into each of the ORDER_GROUPS groups."""
     def count(batches):
@@ -75,25 +84,49 @@ def _points(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
 
     def describe(batches):
         for rows, sets in _sets(batches, n):
-            points, cells = [], []
+            points, cells, parities, wide = [], [], [], []
             for grams in sets:
                 points.append(np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=COORDINATES))
+                parities.append(_parities(grams, PARITIES))
+                # Half as many groups as n-grams tell sets of any size apart.
+                groups = 1 << max(0, len(grams) // 2 - 1).bit_length()
+                wide.append(_parities(grams, groups) if groups > PARITIES else [])
                 order = np.lexsort((grams, totals.value[_group(grams)]))
                 cells.append(grams[order[:len(grams) - _required(len(grams), threshold) + 1]].view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": rows.column("doc_id"), "n_shingles": pa.array([len(g) for g in sets], pa.int64()),
-                "point": pa.array(points, pa.list_(pa.int32())), "cells": pa.array(cells, pa.list_(pa.int64()))})
+                "point": pa.array(points, pa.list_(pa.int32())), "parity": pa.array(parities, pa.list_(pa.int64())),
+                "wide": pa.array(wide, pa.list_(pa.int64())),
+                "cells": pa.array(cells, pa.list_(pa.int64()))})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, point array<int>, cells array<long>")
+        describe, "doc_id long, n_shingles long, point array<int>, parity array<long>, "
+                  "wide array<long>, cells array<long>")
+
+
+def _sizes_and_parities_fit(threshold: Fraction) -> str:
+    """SQL: sets a and b may reach the threshold by their sizes and by the parities that differ."""
+    up, down = threshold.numerator, threshold.denominator
+    differing = " + ".join(f"bit_count(a_parity[{i}] ^ b_parity[{i}])" for i in range(PARITIES // 64))
+    return (f"{down} * least(a_size, b_size) >= {up} * greatest(a_size, b_size) "
+            f"and {down + up} * (a_size + b_size - ({differing})) >= {2 * up} * (a_size + b_size)")
 
 
-def _may_link(threshold: Fraction) -> str:
+def _wide_parities_fit(threshold: Fraction) -> str:
+    """SQL: the same for long texts. Twice as many groups on one side are folded to those of the other."""
+    up, down = threshold.numerator, threshold.denominator
+    size = "least(size(a_wide), size(b_wide))"
+    folded = [f"if(size({x}_wide) = {size}, {x}_wide, zip_with(slice({x}_wide, 1, {size}), "
+              f"slice({x}_wide, {size} + 1, {size}), (x, y) -> x ^ y))" for x in ("a", "b")]
+    differing = f"aggregate(zip_with({', '.join(folded)}, (x, y) -> bit_count(x ^ y)), 0L, (s, x) -> s + x)"
+    return f"{size} = 0 or {down + up} * (a_size + b_size - {differing}) >= {2 * up} * (a_size + b_size)"
+
+
+def _minima_fit(threshold: Fraction) -> str:
     """SQL: the summed minima of points a and b still allow the threshold."""
     up, down = threshold.numerator, threshold.denominator
     least = "aggregate(zip_with(a_point, b_point, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)"
-    return (f"{down} * least(a_size, b_size) >= {up} * greatest(a_size, b_size) "
-            f"and {down + up} * {least} >= {up} * (a_size + b_size)")
+    return f"{down + up} * {least} >= {up} * (a_size + b_size)"
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
@@ -136,12 +169,19 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float | F
         .filter("first_id < last_id").select("cell", "first_id").checkpoint()
     shared = members.join(cells, "cell").checkpoint()
 
-    point = {x: points.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size"), F.col("point").alias(f"{x}_point"))
-        for x in "ab"}
+    def sets(x: str, *columns: str) -> DataFrame:
+        return points.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"{x}_size"),
+                             *(F.col(c).alias(f"{x}_{c}") for c in columns))
+
+    def plausible(pairs: DataFrame) -> DataFrame:
+        """Pairs whose points allow a link."""
+        columns = ("point", "parity", "wide")
+        return (pairs.join(sets("a", *columns), "a").join(sets("b", *columns), "b")
+                .filter(_sizes_and_parities_fit(threshold)).filter(_wide_parities_fit(threshold)).filter(_minima_fit(threshold))
+                .select("a", "b").distinct().checkpoint())
+
     to_first = shared.filter("doc_id <> first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct()
-    candidates = to_first.join(point["a"], "a").join(point["b"], "b").filter(_may_link(threshold)) \
-        .select("a", "b").distinct().checkpoint()
+    candidates = plausible(to_first)
     links = _verified(candidates, docs, shingle_words, threshold)
 
     # What shares a cell but is not connected yet is compared pair by pair.
@@ -153,12 +193,13 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, threshold: float | F
     rest = labelled.join(open_cells, "cell", "left_semi").checkpoint()
     first = rest.filter("doc_id = first_id").select("cell", F.col("component").alias("first_component")).distinct()
     apart = rest.join(first, "cell").withColumn("apart", F.col("component") != F.col("first_component"))
-    side = {x: apart.join(point[x].withColumnRenamed(x, "doc_id"), "doc_id").select(
+    side = {x: apart.join(sets("doc_id", "parity"), "doc_id").select(
         "cell", F.col("doc_id").alias(x), F.col("component").alias(f"{x}_component"), F.col("apart").alias(f"{x}_apart"),
-        f"{x}_size", f"{x}_point") for x in "ab"}
-    condition = f"a_component <> b_component and (a < b or not b_apart) and {_may_link(threshold)}"
-    others = side["a"].filter("a_apart").join(side["b"], "cell").filter(condition).select("a", "b").distinct()
-    more = _verified(others.join(candidates, ["a", "b"], "left_anti").checkpoint(), docs, shingle_words, threshold)
+        F.col("doc_id_size").alias(f"{x}_size"), F.col("doc_id_parity").alias(f"{x}_parity")) for x in "ab"}
+    others = side["a"].filter("a_apart").join(side["b"], "cell") \
+        .filter(f"a_component <> b_component and (a < b or not b_apart) and {_sizes_and_parities_fit(threshold)}") \
+        .select("a", "b").distinct().join(candidates, ["a", "b"], "left_anti")
+    more = _verified(plausible(others), docs, shingle_words, threshold)
 
     groups = connected_components(links.union(more)).withColumnRenamed("node", "doc_id")
     return (points.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
