@@ -1,18 +1,14 @@
 """Approximate answers with bounded memory: distinct counts, quantiles, heavy hitters, samples.
 
 Distinct counts use Spark's HyperLogLog++ and quantiles its Greenwald-Khanna
-style percentile sketch, both merged map-side. Heavy hitters use a mergeable
-Misra-Gries summary: each task keeps at most ``capacity`` counters, summaries
-are merged by key, and the merged summary is cut back to ``capacity``; every
-count is an underestimate by at most N / (capacity + 1).
+style percentile sketch, both merged map-side. Heavy hitters use its
+frequent-items sketch.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,47 +41,19 @@ def approx_order_value_quantiles(orders: DataFrame, quantiles: tuple[float, ...]
         "year", F.col("q").cast("double"), "orders", F.col("value").cast("long"))
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Cut a summary back to ``capacity`` counters by subtracting the next-largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+def approx_top_products(sales: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Products with a large share of all sales lines, lines without a product included, in one pass.
 
-
-def heavy_hitter_summary(keys: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per task, a Misra-Gries summary of at most ``capacity`` (key, count) rows.
-
-    Each Arrow batch is counted and merged into the running summary, so a task
-    holds at most ``capacity`` counters plus one batch's distinct keys.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts()
-            summary = _misra_gries(summary.add(counts, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame({"key": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-    return keys.select(F.col(column)).mapInPandas(summarize, "key string, count long")
-
-
-def approx_top_products(sales: DataFrame, min_share: float = 0.01, capacity: int = 1000) -> DataFrame:
-    """Products with a large share of sales lines, from merged Misra-Gries summaries.
-
-    Reported are products whose estimate reaches 3/4 of ``min_share``; with
-    ``capacity`` 1000 every estimate is at most 0.1% of all lines low, so all
-    products at ``min_share`` are reported and none below half of it.
+    Reported are products whose estimated lines reach 3/4 of ``min_share``. Spark's
+    frequent-items sketch tracks ``tracked`` items in each task and is off by a few
+    lines in ``tracked`` at most, so all products at ``min_share`` are reported and
+    none below half of it.
     """
-    keyed = sales.where(F.col("sls_prd_key").isNotNull())
-    total = keyed.count()
-    merged = heavy_hitter_summary(keyed, "sls_prd_key", capacity).groupBy("key").agg(
-        F.sum("count").alias("count"))
-    top = merged.orderBy(F.col("count").desc()).limit(capacity + 1).collect()
-    cut = top[capacity]["count"] if len(top) > capacity else 0
-    threshold = 0.75 * min_share * total
-    return (merged.select(F.col("key").alias("sls_prd_key"), (F.col("count") - F.lit(cut)).alias("lines_est"))
-            .where(F.col("lines_est") >= F.lit(threshold)))
+    most = math.ceil(2 / min_share)
+    top = sales.agg(F.expr(f"approx_top_k(sls_prd_key, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("lines"))
+    return (top.select("lines", F.inline("top")).where(F.col("item").isNotNull())
+            .where(F.col("count") >= F.lit(0.75 * min_share) * F.col("lines"))
+            .select(F.col("item").alias("sls_prd_key"), F.col("count").alias("lines_est")))
 
 
 _DRAW_BUCKETS = 1 << 30

@@ -24,7 +24,7 @@ from quarry.plans.silver import read_silver
 from quarry.session import load_time, work_dir
 from quarry.sources.extracts import read_extract, read_extracts
 from quarry.sources.schemas import BUSINESS_KEYS, CODED_COLUMNS, EXTRACTS, TEXT_LIMIT
-from quarry.sources.tables import Warehouse
+from quarry.sources.tables import Warehouse, namespaces_of
 
 # Raw gender values accepted as they are, compared upper-cased without trailing spaces.
 ACCEPTED_RAW_GENDERS = ("FEMALE", "MALE", "N/A")
@@ -315,7 +315,8 @@ def customer_dedup_summary_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def _stored(spark: SparkSession, report: DataFrame, layer: str, purpose: str) -> DataFrame:
     """Store a report as ``<layer>.quality_report`` in a new warehouse and read it back."""
-    warehouse = Warehouse(spark, work_dir(spark, purpose))
+    root = work_dir(spark, purpose)
+    warehouse = Warehouse(spark, root, namespaces_of(root))
     warehouse.full_refresh(report, layer, "quality_report")
     return warehouse.table(layer, "quality_report")
 

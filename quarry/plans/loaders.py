@@ -26,7 +26,7 @@ from quarry.sources.audit import AUDIT_COLUMNS, LoadAudit
 from quarry.sources.extracts import read_extract
 from quarry.sources.feeds import MAX_ERRORS, parse_feed_lines
 from quarry.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS, conform_to_schema
-from quarry.sources.tables import Warehouse
+from quarry.sources.tables import Warehouse, namespaces_of
 
 WrittenHook = Callable[[str, str], None]
 
@@ -202,7 +202,9 @@ def merge_customers(warehouse: Warehouse, batch: DataFrame, as_of: str) -> int:
 # Jobs over a folder of raw extracts; each writes into a new warehouse in the shared folder.
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
-    return Warehouse(spark, work_dir(spark, purpose))
+    """A warehouse of its own, in a new folder and with namespaces that no other one uses."""
+    root = work_dir(spark, purpose)
+    return Warehouse(spark, root, namespaces_of(root))
 
 
 def load_bronze_job(spark: SparkSession, source_dir: str) -> DataFrame:

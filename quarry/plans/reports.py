@@ -74,7 +74,7 @@ def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     dims = products.select("product_key", "product_number", "category", "cost")
     joined = per_product.join(dims, "product_key", "left")
     ranked = rank_within(joined, "category_rank", "category", "revenue", descending=True)
-    totals = joined.groupBy(F.col("category").alias("_total_category")).agg(
+    totals = ranked.groupBy(F.col("category").alias("_total_category")).agg(
         F.sum("revenue").alias("_category_revenue"))
     with_total = ranked.join(totals, F.col("category").eqNullSafe(F.col("_total_category")))
     total = F.col("_category_revenue")

@@ -41,7 +41,7 @@ class LoadAudit:
             yield row
         except Exception as exc:
             row.status, row.rows = "failed", 0
-            row.error = f"{type(exc).__name__}: {exc}"[:4000]
+            row.error = f"{type(exc).__name__}: {exc}"
             raise
         finally:
             row.seconds = max(0.0, time.monotonic() - start)

@@ -154,9 +154,11 @@ class FeedLoad:
         for p in parts[1:]:
             stats = stats.unionByName(p)
         # Files holding only a header or empty lines still get a row.
+        # So do files of no known feed, whose lines cannot be parsed.
         stats = (self.files.join(stats.drop("feed"), "file_name", "left")
                  .fillna(0, subset=["_accepted", "rows_rejected"]))
-        failed = F.col("rows_rejected") > self.max_errors
+        known = F.coalesce(F.col("feed").isin(*self.parsed), F.lit(False))
+        failed = (F.col("rows_rejected") > self.max_errors) | ~known
         return stats.select(
             "file_name", "feed",
             F.when(failed, F.lit(0)).otherwise(F.col("_accepted")).cast("long").alias("rows_loaded"),
@@ -176,14 +178,13 @@ def parse_feed_lines(lines: DataFrame, max_errors: int = MAX_ERRORS,
                 schemas: dict[str, T.StructType] = EXTRACT_SCHEMAS, freeze: bool = False) -> FeedLoad:
     """Parse delivered lines (file_name, line_no, line) against every feed's schema.
 
-    Files whose name maps to no known extract are ignored. With ``freeze`` the
+    Files whose name maps to no known extract are reported as failed. With ``freeze`` the
     parsed lines of each feed are checkpointed once, so that the report, the
     rejects and the accepted rows read the parsed result instead of parsing
     the lines again.
     """
     tagged = lines.select(*LINE_COLUMNS, feed_name("file_name").alias("_feed"))
-    files = (tagged.where(F.col("_feed").isin(*schemas)).select("file_name", F.col("_feed").alias("feed"))
-             .distinct())
+    files = tagged.select("file_name", F.col("_feed").alias("feed")).distinct()
     parsed = {feed: parse_feed(tagged, feed, schema) for feed, schema in schemas.items()}
     if freeze:
         parsed = {feed: df.checkpoint(eager=True) for feed, df in parsed.items()}

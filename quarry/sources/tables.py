@@ -11,24 +11,35 @@ retention process of the storage that holds them.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
+_NEXT, _PREVIOUS = "__next", "__previous"
 
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def namespaces_of(root: str) -> dict[str, str]:
+    """Catalog namespaces that only the warehouse in this folder uses, named for a digest of its path."""
+    own = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return {layer: f"{layer}_{own}" for layer in LAYERS + ("audit",)}
+
+
 @dataclass
 class Warehouse:
     """A warehouse rooted in a shared folder, one catalog namespace per layer.
 
-    ``namespaces`` maps a layer to its catalog namespace, so several
-    warehouses can live in one catalog side by side.
+    ``namespaces`` maps a layer to its catalog namespace. By default these are
+    the plain layer names, for the one live warehouse of a catalog; others
+    take ``namespaces_of`` their folder. A catalog table that is stored outside
+    the folder belongs to another warehouse and is neither read nor changed.
     """
 
     spark: SparkSession
@@ -43,10 +54,21 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(ns)}")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespaces[layer]}.{name}")
+        there = lambda n: self.spark.catalog.tableExists(f"{self.namespaces[layer]}.{n}")
+        if not there(name):
+            if not there(name + _PREVIOUS):
+                return False
+            # A refresh with other columns stopped between its two renames.
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, name + _PREVIOUS)} RENAME TO {self.qualified(layer, name)}")
+        stored, root = (urlparse(p).path.rstrip("/") for p in (self.location(layer, name), self.root))
+        if not stored.startswith(f"{root}/"):
+            raise RuntimeError(f"{self.qualified(layer, name)} is stored in {stored}, outside this warehouse's {root}")
+        return True
 
     def table(self, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
         """A stored table, whole or only some columns."""
+        if not self.exists(layer, name):
+            raise LookupError(f"no table {self.qualified(layer, name)}")
         df = self.spark.table(self.qualified(layer, name))
         return df.select(*columns) if columns else df
 
@@ -79,9 +101,15 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
                 self.spark.sql(f"REFRESH TABLE {table}")
                 return
-            self.spark.sql(f"DROP TABLE {table}")
-        ddl = written.schema.toDDL()
-        self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{version}'")
+        # The new table is complete before the old one gives way to it.
+        new, old = (self.qualified(layer, name + end) for end in (_NEXT, _PREVIOUS))
+        self.spark.sql(f"DROP TABLE IF EXISTS {new}")
+        self.spark.sql(f"CREATE TABLE {new} ({written.schema.toDDL()}) USING parquet LOCATION '{version}'")
+        if self.exists(layer, name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {old}")
+            self.spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {old}")
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows to a table that only grows (audit logs)."""
@@ -93,16 +121,4 @@ class Warehouse:
             ddl = df.schema.toDDL()
             self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION '{path}'")
             return
-        # Another warehouse in this catalog may have used the same name: point it here.
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
         self.spark.sql(f"REFRESH TABLE {table}")
-
-
-def scan_table(warehouse: Warehouse, layer: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    return warehouse.table(layer, name, columns)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query so that SQL users and other views can read it; evaluated on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

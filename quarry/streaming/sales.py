@@ -27,18 +27,15 @@ def start_sales_to_silver(spark: SparkSession, source_dir: str, target_dir: str,
 
 
 def start_daily_revenue(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str,
-                        as_of: str, files_per_batch: int | None = None, trigger: dict | None = None,
-                        late_tolerance: str | None = None) -> list[StreamingQuery]:
+                        as_of: str, files_per_batch: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
     """Maintain revenue, units, lines and distinct orders per order date.
 
     Two stateful queries share the source. One sums per date; its state is one
     row per calendar day, so late lines always reach their own date. The other
     counts distinct orders per date after dropping repeated (date, order)
-    keys, whose set is its state. By default that state keeps every key, so
-    the counts are exact however late a line arrives; with ``late_tolerance``
-    (e.g. ``"1096 days"``) keys that far behind the newest order date leave the
-    state, and lines later than that are no longer counted as orders. Each
-    query writes its complete per-date result every batch.
+    keys, whose set is its state. That state keeps every key, so the counts are
+    exact however late a line arrives. Each query writes its complete per-date
+    result every batch.
     """
     def cleaned() -> DataFrame:
         rows = silver_sales(read_parquet_stream(spark, source_dir, SALES_SCHEMA, files_per_batch), as_of)
@@ -50,8 +47,6 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, target_dir: str, c
         F.count(F.lit(1)).alias("lines"))
     keyed = (cleaned().where(F.col("sls_ord_num").isNotNull())
              .withColumn("_event", F.col("sls_order_dt").cast("timestamp")))
-    if late_tolerance:
-        keyed = keyed.withWatermark("_event", late_tolerance)
     orders = (keyed.dropDuplicates(["_event", "sls_ord_num"])
               .groupBy(F.col("sls_order_dt").alias("order_date"))
               .agg(F.count(F.lit(1)).alias("orders")))

@@ -49,17 +49,17 @@ def test_heavy_hitters_bounds(spark):
     for k, w in weights.items():
         keys += [k] * int(w * 50000)
     keys += [f"p{rng.randrange(20000)}" for _ in range(50000 - len(keys))]
-    keys += [None] * 100
+    keys += [None] * 25000
     rng.shuffle(keys)
     df = spark.createDataFrame([(k,) for k in keys], "sls_prd_key string").repartition(7)
-    got = {r.sls_prd_key: r.lines_est for r in approx_top_products(df, capacity=200).collect()}
-    n = sum(k is not None for k in keys)
+    got = {r.sls_prd_key: r.lines_est for r in approx_top_products(df, tracked=2048).collect()}
+    n = len(keys)  # lines without a product count too
     exact = {k: keys.count(k) for k in weights}
     assert "hot" in got and "warm" in got and "cool" not in got
     for k, est in got.items():
         true = exact.get(k, keys.count(k))
         assert true >= 0.005 * n
-        assert abs(est - true) <= 0.0025 * n * 2  # capacity 200 bounds the error by n / 201
+        assert abs(est - true) <= 0.0025 * n
 
 
 def test_sample_is_reproducible_and_sized(spark):

@@ -92,3 +92,27 @@ def test_merge_customers_any_split_and_replay(spark, odd):
     for part in (parts[2], parts[0], parts[1], parts[0]):
         loaders.merge_customers(wh, part, AS_OF)
     assert same_rows(wh.table("silver", "crm_cust_info"), expected)
+
+
+def test_warehouses_in_one_session_do_not_see_each_other(spark, data_root, tiny):
+    larger = loaders.upsert_customers_job(spark, f"{data_root}/sf0.01").count()
+    expected = read_silver(spark, tiny, AS_OF)["crm_cust_info"].count()
+    assert loaders.upsert_customers_job(spark, tiny).count() == expected < larger
+
+
+def test_table_of_another_warehouse_is_refused(spark):
+    one, other = _warehouse(spark, "mine"), _warehouse(spark, "mine")
+    one.full_refresh(spark.range(3), "silver", "numbers")
+    for step in (lambda: other.table("silver", "numbers"), lambda: other.full_refresh(spark.range(5), "silver", "numbers")):
+        with pytest.raises(RuntimeError):
+            step()
+    assert one.table("silver", "numbers").count() == 3
+
+
+def test_refresh_with_other_columns_can_be_stopped_anywhere(spark):
+    wh = _warehouse(spark, "columns")
+    wh.full_refresh(spark.range(3), "silver", "numbers")
+    wh.full_refresh(spark.range(4).withColumnRenamed("id", "n"), "silver", "numbers")
+    assert wh.table("silver", "numbers").columns == ["n"]
+    spark.sql("ALTER TABLE silver_columns.numbers RENAME TO silver_columns.numbers__previous")  # as a stop would leave it
+    assert wh.table("silver", "numbers").count() == 4
