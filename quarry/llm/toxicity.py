@@ -119,6 +119,19 @@ def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 1e-5, steps: int =
     return w[:-1], float(w[-1])
 
 
+def training_documents(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+    """(doc_id, text, toxic) of about ``training_texts`` documents of each label in ``labels`` (doc_id, toxic).
+
+    Documents are chosen by their ids before any text is moved. So the chosen ids, a
+    bounded number, go to the texts, and no text is shuffled.
+    """
+    shared_dir(docs.sparkSession)
+    known = docs.filter("text is not null").select("doc_id").join(
+        labels.select("doc_id", "toxic").filter("toxic in (0, 1)"), "doc_id").distinct().checkpoint()
+    chosen = bounded_sample(known, "toxic", training_texts)
+    return docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def fit_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Learn from (doc_id, text, toxic 0 or 1); rows without text or label are left out.
 
@@ -183,5 +196,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labelled four fifths that are not held out."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(training_documents(docs, labels))
     return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
