@@ -12,70 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions import match_key
 
 
-# Below this many rows one task joins a key quickly, so it is not worth salting.
-MIN_HOT_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: Column, partitions: int | None = None,
-             min_rows: int = MIN_HOT_ROWS) -> DataFrame | None:
-    """Keys of ``df`` holding at least one partition's share of its rows, with a salt count each.
-
-    A key also needs ``min_rows`` rows to count as hot. At most ``partitions``
-    keys can qualify, so the list that reaches the driver is bounded. The
-    count reads no column; when the table is too small for any key to be hot
-    nothing more runs, else one aggregation reads only the key, combined
-    map-side. Returns None when no key is hot.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = df.count()
-    if total < min_rows:
-        return None
-    per_partition = max(1, -(-total // n), min_rows)
-    keyed = df.select(key.alias("_hot_key"))
-    hot = (keyed.where(F.col("_hot_key").isNotNull()).groupBy("_hot_key").count()
-           .where(F.col("count") >= per_partition).collect())
-    if not hot:
-        return None
-    return spark.createDataFrame(
-        [(r["_hot_key"], -(-r["count"] * n // total)) for r in hot],
-        T.StructType([T.StructField("_hot_key", keyed.schema["_hot_key"].dataType),
-                      T.StructField("_salts", T.LongType())]))
-
-
-def salted_join(big: DataFrame, small: DataFrame, big_key: Column, small_key: str,
-                hot: DataFrame | None, how: str = "inner") -> DataFrame:
-    """Equi-join ``big`` to ``small`` with the ``hot`` keys (see :func:`hot_keys`) split over tasks.
-
-    A hot key's ``big`` rows get a salt from a hash of the row, one of its salt
-    count, and the matching ``small`` rows are repeated once per salt, so the
-    key is joined by that many tasks instead of one; other keys use salt 0.
-    Every ``big`` row meets every ``small`` row of its key exactly once, so the
-    result equals the plain join. ``small_key`` is a column of ``small`` holding
-    the same key values as ``big_key``.
-    """
-    keyed = big.withColumn("_join_key", big_key)
-    if hot is None:
-        return keyed.join(small, F.col("_join_key") == F.col(small_key), how).drop("_join_key")
-    hot_salts = F.broadcast(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salted_big = (keyed.join(hot_salts, F.col("_join_key") == F.col("_hot_key"), "left")
-                  .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0).cast("long"))
-                              .otherwise(F.pmod(row_hash, F.col("_salts"))))
-                  .drop("_hot_key", "_salts"))
-    salted_small = (small.join(hot_salts, F.col(small_key) == F.col("_hot_key"), "left")
-                    .withColumn("_small_salt", F.explode(F.sequence(
-                        F.lit(0).cast("long"), F.coalesce(F.col("_salts"), F.lit(1).cast("long")) - 1)))
-                    .drop("_hot_key", "_salts"))
-    cond = (F.col("_join_key") == F.col(small_key)) & (F.col("_salt") == F.col("_small_salt"))
-    return salted_big.join(salted_small, cond, how).drop("_join_key", "_salt", "_small_salt")
-
-
 def key_equals(left: Column, right: Column) -> Column:
     """Text keys equal when upper-cased with trailing spaces removed; NULL never matches."""
     return match_key(left) == match_key(right)

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import month_start
-from quarry.plans.gold import gold_from_extracts
+from quarry.plans.gold import STAR_CUSTOMER_COLUMNS, STAR_PRODUCT_COLUMNS, fact_sales, gold_from_extracts
 from quarry.plans.reports import order_summary
-from quarry.plans.silver import read_silver
+from quarry.plans.silver import read_silver, silver_sales
+from quarry.session import load_time
 from quarry.sources.extracts import read_extract
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -57,46 +58,19 @@ def approx_top_products(sales: DataFrame, min_share: float = 0.01, tracked: int
 
 
 _DRAW_BUCKETS = 1 << 30
+# Where a sales line is stored, which tells equal lines apart.
+ROW_PLACE = ("_file", "_row")
 
 
-def _uniform(seed: int, columns: list[str], salt: Column) -> Column:
-    """A reproducible uniform draw in [0, 1) from the row's values, the seed and a salt."""
-    h = F.xxhash64(F.lit(seed), salt, *[F.col(c) for c in columns])
-    return (F.pmod(h, F.lit(_DRAW_BUCKETS)) + F.lit(0.5)) / F.lit(float(_DRAW_BUCKETS))
-
-
-def sales_sample_by_category(star: DataFrame, fraction: float = 0.01, seed: int = 42,
-                             exact_up_to: int = 1000, chunk: int = 10000) -> DataFrame:
+def sales_sample_by_category(star: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row independently with probability ``fraction``, reproducibly for a seed.
 
-    Identical rows are first counted (combined map-side, so a huge group of
-    copies costs one partial row per task). A row seen m times keeps
-    Binomial(m, fraction) copies: up to ``exact_up_to`` copies the count is
-    the sum of one seeded draw per copy, above it a seeded normal
-    approximation clipped to [0, m]. Kept copies are emitted in pieces of at
-    most ``chunk`` rows spread over the tasks, so no task expands a large
-    group alone. Draws depend only on the row's values, the seed and the copy
-    number, so the same input and seed give the same sample under any
-    partitioning.
+    ``star`` also has the columns ROW_PLACE. A row is drawn by a hash of the seed, its place
+    and its surrogate keys, so nothing is shuffled, equal rows are drawn one by one, and
+    the same stored input gives the same sample under any partitioning.
     """
-    cols = star.columns
-    copies = star.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    m = F.col("_m")
-    per_copy = F.aggregate(
-        F.sequence(F.lit(1), m.cast("int")), F.lit(0).cast("long"),
-        lambda acc, i: acc + F.when(_uniform(seed, cols, i.cast("long")) < F.lit(fraction), 1).otherwise(0))
-    u1, u2 = _uniform(seed, cols, F.lit(-1).cast("long")), _uniform(seed, cols, F.lit(-2).cast("long"))
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    approx = F.round(m * F.lit(fraction) + z * F.sqrt(m * F.lit(fraction * (1 - fraction))))
-    kept = F.when(m <= F.lit(exact_up_to), per_copy).otherwise(
-        F.least(F.greatest(approx, F.lit(0.0)), m.cast("double")).cast("long"))
-    counted = copies.withColumn("_k", kept).where(F.col("_k") > 0)
-    pieces = (counted.withColumn("_piece", F.explode(F.sequence(
-        F.lit(0).cast("long"), ((F.col("_k") - 1) / F.lit(chunk)).cast("long"))))
-        .repartition(max(1, int(star.sparkSession.conf.get("spark.sql.shuffle.partitions")))))
-    size = F.least(F.lit(chunk).cast("long"), F.col("_k") - F.col("_piece") * F.lit(chunk))
-    return (pieces.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size.cast("int"))))
-            .select(*cols))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), *ROW_PLACE, "customer_key", "product_key"), F.lit(_DRAW_BUCKETS))
+    return star.where(drawn < int(fraction * _DRAW_BUCKETS)).drop(*ROW_PLACE)
 
 
 def approx_distinct_customers_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,4 +86,9 @@ def approx_top_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_sample_by_category_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales_sample_by_category(gold_from_extracts(spark, source_dir).star())
+    placed = read_extract(spark, source_dir, "crm_sales_details").select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    gold = gold_from_extracts(spark, source_dir)
+    star = fact_sales(silver_sales(placed, load_time(spark)), gold.dim_customers, gold.dim_products,
+                      STAR_CUSTOMER_COLUMNS, STAR_PRODUCT_COLUMNS, ROW_PLACE)
+    return sales_sample_by_category(star)

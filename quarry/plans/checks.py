@@ -192,16 +192,16 @@ def null_order_numbers(fact: DataFrame) -> DataFrame:
 def gold_quality_report(gold: Gold, fact: DataFrame | None = None) -> DataFrame:
     """Gender labels, missing order numbers, and fact keys that resolve in no dimension."""
     fact = gold.fact() if fact is None else fact
-    cust_keys = gold.dim_customers.select("customer_key")
-    prod_keys = gold.dim_products.select("product_key")
+    keys = [dim.select(key, F.lit(True).alias(f"_known_{key}")) for dim, key in
+            ((gold.dim_customers, "customer_key"), (gold.dim_products, "product_key"))]
+    matched = fact.join(keys[0], "customer_key", "left").join(keys[1], "product_key", "left")
     return union_all([
         summarize(gold.dim_customers, "dim_customers",
                   {"gender_domain": outside("gender", GENDER_LABELS)}),
-        summarize(fact, "fact_sales", {"null_order_number": F.col("order_number").isNull()}),
-        single_check("fact_sales", "unmatched_customer_key",
-                     fact.select("customer_key").join(cust_keys, "customer_key", "left_anti")),
-        single_check("fact_sales", "unmatched_product_key",
-                     fact.select("product_key").join(prod_keys, "product_key", "left_anti")),
+        summarize(matched, "fact_sales", {
+            "null_order_number": F.col("order_number").isNull(),
+            "unmatched_customer_key": F.col("_known_customer_key").isNull(),
+            "unmatched_product_key": F.col("_known_product_key").isNull()}),
     ])
 
 
@@ -213,20 +213,22 @@ def reconcile_sales(gold: Gold, fact: DataFrame | None = None) -> DataFrame:
     known_products = (gold.dim_products.select(match_key("product_number").alias("_pkey"))
                       .where("_pkey is not null").distinct()
                       .withColumn("_known_product", F.lit(True)))
-    flagged = (gold.sales
-               .join(known_customers, F.col("sls_cust_id") == F.col("_cid"), "left")
-               .join(known_products, match_key("sls_prd_key") == F.col("_pkey"), "left"))
+    s, q, p = (F.col(c).cast("long") for c in ("sls_sales", "sls_quantity", "sls_price"))
+    # Summed per customer and product first, so a bulk account is no hot key in the joins.
+    sold = gold.sales.groupBy("sls_cust_id", match_key("sls_prd_key").alias("_product")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.coalesce(F.sum(s), F.lit(0)).alias("_revenue"),
+        F.count_if(s != q * p).alias("_mismatches"))
+    flagged = (sold.join(known_customers, F.col("sls_cust_id") == F.col("_cid"), "left")
+               .join(known_products, F.col("_product") == F.col("_pkey"), "left"))
     unknown_c = F.col("_known_customer").isNull()
     unknown_p = F.col("_known_product").isNull()
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    total = lambda c, cond=F.lit(True): F.coalesce(F.sum(F.when(cond, F.col(c))), F.lit(0))
     silver_side = flagged.agg(
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.coalesce(F.sum(s.cast("long")), F.lit(0)).alias("silver_revenue"),
-        F.count_if(unknown_c).alias("unknown_customer_rows"),
-        F.count_if(unknown_p).alias("unknown_product_rows"),
-        F.coalesce(F.sum(F.when(unknown_c | unknown_p, s.cast("long"))), F.lit(0)).alias("lost_revenue"),
-        F.count_if(s.isNotNull() & q.isNotNull() & p.isNotNull()
-                   & (s.cast("long") != q.cast("long") * p.cast("long"))).alias("mismatch_rows"))
+        total("_rows").alias("silver_rows"), total("_revenue").alias("silver_revenue"),
+        total("_rows", unknown_c).alias("unknown_customer_rows"),
+        total("_rows", unknown_p).alias("unknown_product_rows"),
+        total("_revenue", unknown_c | unknown_p).alias("lost_revenue"),
+        total("_mismatches").alias("mismatch_rows"))
     gold_side = fact.agg(F.count(F.lit(1)).alias("gold_rows"),
                          F.coalesce(F.sum(F.col("sales_amount").cast("long")), F.lit(0)).alias("gold_revenue")
                          ).first()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import NOT_AVAILABLE, match_key
 from quarry.operators.cleanse import current_versions, resolve_by_precedence
-from quarry.operators.joins import enrich_left, hot_keys, join_categories, salted_join
+from quarry.operators.joins import enrich_left, join_categories
 from quarry.operators.keys import assign_surrogate_key
 from quarry.plans.silver import read_silver
 from quarry.session import load_time
@@ -75,24 +75,22 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
-               extra_customer: tuple[str, ...] = (), extra_product: tuple[str, ...] = ()) -> DataFrame:
+               extra_customer: tuple[str, ...] = (), extra_product: tuple[str, ...] = (),
+               extra_sales: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with surrogate keys; sales of unknown customers or products drop out.
 
-    The current product version is used whatever the order date. Customers
-    or products holding a large share of the lines are salted (``salted_join``),
-    so one bulk account does not land in a single task. Dimension
-    attributes named in ``extra_*`` are carried through the same joins, which
+    The current product version is used whatever the order date. Both joins have
+    exchanges of their own, so adaptive execution splits a customer or product
+    that holds a large share of the lines over several tasks. Further columns
+    named in ``extra_*`` are carried through the same joins, which
     gives the wide star rows without joining the fact back to the dimensions.
     """
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key",
                             *extra_customer)
     prod = products.select(match_key("product_number").alias("_product_match"), "product_key",
                            *extra_product)
-    # Hot keys are found on the sales lines themselves, before any join runs.
-    hot_customers = hot_keys(sales, F.col("sls_cust_id"))
-    hot_products = hot_keys(sales, match_key("sls_prd_key"))
-    with_customer = salted_join(sales, cust, F.col("sls_cust_id"), "_customer_id", hot_customers)
-    joined = salted_join(with_customer, prod, match_key("sls_prd_key"), "_product_match", hot_products)
+    with_customer = sales.join(cust, F.col("sls_cust_id") == F.col("_customer_id"))
+    joined = with_customer.join(prod, match_key("sls_prd_key") == F.col("_product_match"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -102,7 +100,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_price").alias("price"),
-        *extra_customer, *extra_product,
+        *extra_customer, *extra_product, *extra_sales,
     )
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from quarry.functions import days_between, load_date, match_key, month_start, whole_years_between
 from quarry.operators.history import with_neighbor
 from quarry.operators.keys import quantile_groups, rank_within
-from quarry.plans.gold import gold_from_extracts, sales_product_version_as_of
+from quarry.plans.gold import gold_from_extracts
 from quarry.plans.silver import read_silver
-from quarry.session import load_time
+from quarry.session import load_time, shared_dir
 
 
 def _sum0(c: str | Column) -> Column:
@@ -319,10 +319,12 @@ def basket_pairs(sales: DataFrame, min_orders: int = 2) -> DataFrame:
     products in fewer orders are pruned before pairs are formed (the a-priori
     rule). Pairs are then formed per order by an equi-join on the order
     number; with adaptive execution a very large order's partition is split
-    across tasks, and pair counts are combined map-side.
+    across tasks, and pair counts are combined map-side. The distinct baskets
+    are built once and checkpointed.
     """
+    shared_dir(sales.sparkSession)
     baskets = (sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-               .select("sls_ord_num", match_key("sls_prd_key").alias("product")).distinct())
+               .select("sls_ord_num", match_key("sls_prd_key").alias("product")).distinct().checkpoint())
     total_orders = baskets.select("sls_ord_num").distinct().count()
     frequent = (baskets.groupBy("product").agg(F.count(F.lit(1)).alias("_orders"))
                 .where(F.col("_orders") >= min_orders).select("product"))
@@ -348,22 +350,32 @@ def hot_customer_share(sales: DataFrame, min_share: float = 0.01) -> DataFrame:
                     "revenue", revenue_share.cast("double").alias("revenue_share")))
 
 
-def category_margin_monthly(versioned_sales: DataFrame, categories: DataFrame) -> DataFrame:
+def category_margin_monthly(sales: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly revenue, cost and margin per category, each sale costed at its valid product version.
 
-    ``versioned_sales`` carries, per sale, the product version valid on its
-    order date (see ``sales_product_version_as_of``). Sales without a valid
-    version, or whose category id is not in the master, form the NULL category.
-    Cost counts only lines with a known quantity and version cost.
+    Every dated sale counts once. Where several versions are valid on a day, the one
+    that started last is used, then the one with the largest id, category id and cost. A
+    category id that occurs several times has its smallest name. Sales without a valid
+    version, or whose category id is not in the master, form the NULL category. Cost
+    counts only lines with a known quantity. Sales are summed per product and day before
+    they meet the versions, so a much-sold product is no hot key.
     """
-    cats = (categories.select(match_key("id").alias("_cat_key"), F.col("cat").alias("category"))
-            .where(F.col("_cat_key").isNotNull()))
-    dated = versioned_sales.where(F.col("sls_order_dt").isNotNull())
-    tagged = dated.join(cats, match_key("cat_id") == F.col("_cat_key"), "left")
-    line_cost = F.col("sls_quantity").cast("long") * F.col("prd_cost").cast("long")
-    per_month = tagged.groupBy("category", month_start("sls_order_dt").alias("month")).agg(
-        _lines().alias("lines"), F.count_if(F.col("prd_id").isNotNull()).alias("costed_lines"),
-        _sum0("sls_sales").alias("revenue"), _sum0(line_cost).alias("cost"))
+    daily = (sales.where(F.col("sls_order_dt").isNotNull())
+             .groupBy(match_key("sls_prd_key").alias("_product"), F.col("sls_order_dt").alias("_day"))
+             .agg(_lines().alias("_lines"), _sum("sls_sales").alias("_revenue"), _sum("sls_quantity").alias("_units")))
+    versions = products.select(match_key("prd_key").alias("_version_of"), F.col("prd_end_dt").alias("_end"), F.struct(
+        "prd_start_dt", "prd_id", "cat_id", F.col("prd_cost").cast("long").alias("cost")).alias("_version"))
+    valid = ((F.col("_product") == F.col("_version_of")) & (F.col("_version.prd_start_dt") <= F.col("_day"))
+             & (F.col("_end").isNull() | (F.col("_day") < F.col("_end"))))
+    costed = (daily.join(versions, valid, "left").groupBy("_product", "_day", "_lines", "_revenue", "_units")
+              .agg(F.max("_version").alias("_version")))
+    names = (categories.where(F.col("id").isNotNull()).groupBy(match_key("id").alias("_category_id"))
+             .agg(F.min("cat").alias("category")))
+    per_month = (costed.join(names, match_key(F.col("_version.cat_id")) == F.col("_category_id"), "left")
+                 .groupBy("category", month_start("_day").alias("month")).agg(
+                     F.sum("_lines").alias("lines"),
+                     _sum0(F.when(F.col("_version").isNotNull(), F.col("_lines"))).alias("costed_lines"),
+                     _sum0("_revenue").alias("revenue"), _sum0(F.col("_units") * F.col("_version.cost")).alias("cost")))
     return per_month.withColumn("margin", F.col("revenue") - F.col("cost"))
 
 
@@ -469,8 +481,7 @@ def basket_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_margin_monthly_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = read_silver(spark, source_dir)
-    versioned = sales_product_version_as_of(s["crm_sales_details"], s["crm_prd_info"])
-    return category_margin_monthly(versioned, s["erp_px_cat_g1v2"])
+    return category_margin_monthly(s["crm_sales_details"], s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def late_shipment_rate_by_product_line_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import random
 from pyspark.sql import functions as F
 
 from quarry.plans.approximate import (approx_distinct_customers_monthly, approx_order_value_quantiles,
-                                      approx_top_products, sales_sample_by_category)
+                                      approx_top_products, sales_sample_by_category,
+                                      sales_sample_by_category_job)
+from quarry.plans.gold import star_sales_wide_job
 
 
 def test_distinct_customers_within_five_percent(spark):
@@ -63,11 +65,14 @@ def test_heavy_hitters_bounds(spark):
 
 
 def test_sample_is_reproducible_and_sized(spark):
-    # A third of the rows are copies of one row, in category c0.
+    # A third of the rows are copies of one row, in category c0; only their places differ.
     rows = [(i, f"c{i % 3}") for i in range(40000)] + [(-1, "c0")] * 20000
-    df = spark.createDataFrame(rows, "id long, category string")
+    df = spark.createDataFrame([("part-0", place, 1, 2, *row) for place, row in enumerate(rows)],
+                               "_file string, _row long, customer_key long, product_key long, id long, category string")
     a = sales_sample_by_category(df, seed=5)
-    b = sales_sample_by_category(df.repartition(9), seed=5, exact_up_to=100, chunk=7)
+    assert a.columns == ["customer_key", "product_key", "id", "category"]
+    assert "Exchange" not in a._jdf.queryExecution().executedPlan().toString()
+    b = sales_sample_by_category(df.repartition(9), seed=5)
     assert sorted(a.collect()) == sorted(b.collect())
     sizes = {"c0": 13334 + 20000, "c1": 13333, "c2": 13333}
     for r in a.groupBy("category").count().collect():
@@ -76,3 +81,11 @@ def test_sample_is_reproducible_and_sized(spark):
     copies = a.where("id = -1").count()
     assert abs(copies - 200) <= 4 * math.sqrt(0.0099 * 20000) + 1 and copies <= 20000
     assert sorted(sales_sample_by_category(df, seed=6).collect()) != sorted(a.collect())
+
+
+def test_sampled_sales_are_star_rows(spark, odd):
+    sample = sales_sample_by_category_job(spark, odd)
+    star = star_sales_wide_job(spark, odd)
+    assert sample.schema == star.schema
+    assert sample.exceptAll(star).isEmpty()
+    assert sorted(map(str, sample.collect())) == sorted(map(str, sales_sample_by_category_job(spark, odd).collect()))

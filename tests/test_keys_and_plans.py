@@ -66,3 +66,55 @@ def test_rank_within_matches_window_rank(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     expected = sorted((r.id, r.g, r.v, r.rk) for r in df.withColumn("rk", F.rank().over(w)).collect())
     assert got == expected
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@pytest.fixture
+def small_skew_limits(spark):
+    """Limits at which a few thousand rows of one key count as skewed."""
+    before = {name: spark.conf.get(name, None) for name in SKEW_SETTINGS}
+    for name, value in SKEW_SETTINGS.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_hot_keys_are_split(spark, small_skew_limits):
+    # Half of the lines belong to one customer and one product.
+    line = lambda i: (f"SO{i}", "P-0" if i % 2 else f"P-{i % 97}", 0 if i % 2 else i % 89, 5, 1, 5)
+    sales = spark.createDataFrame([line(i) for i in range(20_000)],
+                                  "sls_ord_num string, sls_prd_key string, sls_cust_id int, sls_sales int, sls_quantity int, sls_price int") \
+        .withColumns({c: F.lit("2020-05-01").cast("date") for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")}).repartition(8)
+    customers = spark.range(89).select(F.col("id").cast("int").alias("customer_id"), F.col("id").alias("customer_key"))
+    products = spark.range(97).select(F.concat(F.lit("P-"), "id").alias("product_number"), F.col("id").alias("product_key"))
+    versions = spark.range(97).select(
+        F.col("id").alias("prd_id"), F.lit("AC").alias("cat_id"), F.concat(F.lit("P-"), "id").alias("prd_key"), F.lit(3).alias("prd_cost"),
+        F.lit("2020-01-01").cast("date").alias("prd_start_dt"), F.lit(None).cast("date").alias("prd_end_dt"))
+    for joined in (gold.fact_sales(sales, customers, products), gold.sales_product_version_as_of(sales, versions)):
+        assert len(joined.collect()) == 20_000
+        assert "skew=true" in _plan(joined)
+
+
+def test_margin_counts_each_sale_once(spark):
+    day = lambda c: F.col(c).cast("date").alias(c)
+    sales = spark.createDataFrame([("P1", "2020-05-03", 10, 2), ("P1", "2020-05-03", 10, None), ("P2", "2020-05-09", 7, 1),
+                                   (None, "2020-05-09", 1, 1), ("P1", None, 99, 1)],
+                                  "sls_prd_key string, sls_order_dt string, sls_sales int, sls_quantity int") \
+        .select("sls_prd_key", day("sls_order_dt"), "sls_sales", "sls_quantity")
+    # Two versions of P1 are valid in May: the later one costs 4.
+    products = spark.createDataFrame([(1, "P1", "AC", 3, "2020-01-01", None), (2, "p1 ", "AC", 4, "2020-02-01", None),
+                                      (3, "P2", "XX", 5, "2020-06-01", None)],
+                                     "prd_id int, prd_key string, cat_id string, prd_cost int, prd_start_dt string, prd_end_dt string") \
+        .select("prd_id", "prd_key", "cat_id", "prd_cost", day("prd_start_dt"), day("prd_end_dt"))
+    categories = spark.createDataFrame([("AC", "Bikes"), ("AC", "Accessories"), (None, "None")], "id string, cat string")
+    got = {r.category: tuple(r)[2:] for r in reports.category_margin_monthly(sales, products, categories).collect()}
+    assert got == {"Accessories": (2, 2, 20, 8, 12), None: (2, 0, 8, 0, 8)}
