@@ -75,35 +75,109 @@ def _runs(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out_text), np.concatenate(out_run)
 
 
-def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int) -> Iterator[tuple[int, int, int, int, float]]:
-    """Passages of text a that text b has too: (start, end, start in b, end in b, similarity); a and b are shingle hashes."""
-    order = np.argsort(b, kind="stable")
-    place = np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)
-    known = b[order[place]] == a
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], known, [False])).astype(np.int8)))
-    runs = edges.reshape(-1, 2).tolist()
-
-    def passage(start: int, end: int) -> tuple[int, int, int, int, float]:
-        there = np.sort(order[place[start:end][known[start:end]]])
-        middle = there[len(there) // 2]  # a shingle that also occurs far away doesn't belong to the passage
-        there = there[np.abs(there - middle) <= end - start]
-        low, high = int(there[0]), int(there[-1]) + 1
-        x, y = np.unique(a[start:end]), np.unique(b[low:high])
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        return start, end + SHINGLE - 1, low, high + SHINGLE - 1, common / (len(x) + len(y) - common)
-
-    at = 0
-    while at < len(runs):
-        group = [runs[at]]
-        while at + len(group) < len(runs) and runs[at + len(group)][0] - group[-1][1] <= 2 * SHINGLE:  # a changed word or two
-            group.append(runs[at + len(group)])
-        at += len(group)
-        whole = [(group[0][0], group[-1][1])]
-        for candidates in (whole, group):  # the parts may do where the whole does not
-            long = [passage(start, end) for start, end in candidates if end - start + SHINGLE - 1 >= least_words]
-            if found := [p for p in long if p[4] >= SIMILARITY]:
-                yield from found
-                break
+def _common_runs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where the longest possible common stretches of at least RUN words begin, in a and in b, at all places of both."""
+    a, b = (ngrams(x, RUN - SHINGLE + 1) for x in (a, b))
+    codes = np.unique(np.concatenate((a, b)), return_inverse=True)[1]
+    wide = len(codes) + 2
+    # Runs with what stands before them: a stretch begins where the runs are equal and the ones before them are not.
+    before_a, before_b = (np.concatenate(([edge], x + 2))[:len(x)] for edge, x in enumerate((codes[:len(a)], codes[len(a):])))
+    key_a, key_b = codes[:len(a)] * wide + before_a, codes[len(a):] * wide + before_b
+    order = np.argsort(key_b, kind="stable")
+    key_b, value = key_b[order], codes[:len(a)] * wide
+    for low, high in ((np.searchsorted(key_b, value), np.searchsorted(key_b, key_a)),
+                      (np.searchsorted(key_b, key_a, "right"), np.searchsorted(key_b, value + wide))):
+        for i in np.flatnonzero(high > low).tolist():
+            for j in order[low[i]:high[i]].tolist():
+                yield i, j
+
+
+def _equal_length(a: np.ndarray, b: np.ndarray, i: int, j: int) -> int:
+    """How many values from i on in a equal those from j on in b."""
+    done, step = 0, 64
+    while True:
+        n = min(step, len(a) - i - done, len(b) - j - done)
+        differ = a[i + done:i + done + n] != b[j + done:j + done + n]
+        if differ.any():
+            return done + int(differ.argmax())
+        done += n
+        if n < step:
+            return done
+        step *= 2
+
+
+def _onward(a: np.ndarray, b: np.ndarray, i: int, j: int) -> Iterator[tuple[int, int, int]]:
+    """Equal pieces (start in a, start in b, length) that follow i and j with a changed word or two between them."""
+    reach = 2 * SHINGLE + 1
+    while True:
+        x, y = np.nonzero(a[i:i + reach, None] == b[None, j:j + reach])
+        if not len(x):
+            return
+        nearest = int(np.argmin(x + y))
+        i, j = i + int(x[nearest]), j + int(y[nearest])
+        size = _equal_length(a, b, i, j)
+        yield i, j, size
+        i, j = i + size, j + size
+
+
+def _similar_stretches(a: np.ndarray, b: np.ndarray, pieces: list[tuple[int, int, int]],
+                       least_words: int) -> Iterator[tuple[int, int, int, int, float]]:
+    """The longest parts of a chain of equal pieces that are similar enough."""
+    todo = [np.array(pieces)]
+    while todo:
+        part = todo.pop()
+        if not len(part):
+            continue
+        start, other, size = part.T
+        gaps = np.concatenate(([0], (start + other)[1:] - (start + other + 2 * size)[:-1]))
+        # Similar enough means that these gains and losses don't sum to less than zero.
+        after = np.cumsum((1 - SIMILARITY) * size - SIMILARITY * gaps)
+        before = after - (1 - SIMILARITY) * size
+        first = np.searchsorted(-np.minimum.accumulate(before), -after - 1e-6)
+        last = int(np.argmax(start + size - start[first]))
+        i = int(first[last])
+        low, high, there, there_end = (int(x) for x in (start[i], start[last] + size[last], other[i], other[last] + size[last]))
+        if high - low + SHINGLE - 1 < least_words:
+            continue
+        similarity = 1.0
+        if i < last:
+            x, y = np.unique(a[low:high]), np.unique(b[there:there_end])
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            similarity = common / (len(x) + len(y) - common)
+        if similarity >= SIMILARITY:
+            yield low, high + SHINGLE - 1, there, there_end + SHINGLE - 1, similarity
+            todo += [part[:i], part[last + 1:]]
+        else:  # words that repeat inside it count once, so a part may do where the whole does not
+            cut = i + 1 + int(np.argmax(gaps[i + 1:last + 1]))
+            todo += [part[:cut], part[cut:]]
+
+
+def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int) -> list[tuple[int, int, int, int, float]]:
+    """Passages of text a that text b has too: (start, end, start in b, end in b, similarity); a and b are shingle hashes.
+
+    All places in b count. Where several passages cover the same words of a, those that reach furthest are returned.
+    """
+    found, seen = [], set()
+    for i, j in _common_runs(a, b):
+        if (i, j) in seen:
+            continue
+        size = _equal_length(a, b, i, j)
+        back = [(len(a) - x - n, len(b) - y - n, n) for x, y, n in _onward(a[::-1], b[::-1], len(a) - i, len(b) - j)]
+        pieces = [*back[::-1], (i, j, size), *_onward(a, b, i + size, j + size)]
+        seen.update((x, y) for x, y, _ in pieces)
+        found += _similar_stretches(a, b, pieces, least_words)
+    chosen, covered, best = [], -1, None
+    for passage in sorted(found, key=lambda p: (p[0], -p[1], -p[4])):
+        if best and passage[0] > covered:
+            chosen.append(best)
+            covered, best = best[1], None
+        if passage[1] > max(covered, best[1] if best else -1):
+            if passage[0] > covered:
+                chosen.append(passage)
+                covered = passage[1]
+            else:
+                best = passage
+    return chosen + ([best] if best else [])
 
 
 def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

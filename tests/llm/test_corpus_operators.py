@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import archive, decontaminate, language, mixing, neighbours, passages, secrets, similar, tokens, toxicity
 from quarry.llm.components import connected_components
-from quarry.llm.words import split_words
+from quarry.llm.words import ngrams, split_words
 from tests.llm.conftest import SPACE, lower
 
 DOCS = "doc_id long, text string"
@@ -142,6 +142,15 @@ def test_shared_passages_are_found(spark):
     assert found == {(2, 1): (100, 160), (3, 1): (0, 60)}
 
 
+@pytest.mark.parametrize("size, line", [(50, 15), (100, 25)])
+def test_passage_whose_first_line_also_stands_elsewhere(size, line):
+    a = np.arange(1000, 1000 + size, dtype=np.uint64)
+    b = np.concatenate((a[:line], np.arange(200, dtype=np.uint64), a))
+    for text in (a, np.concatenate((a, a[:line]))):
+        found = passages.shared_passages(ngrams(text, 5), ngrams(b, 5), 50)
+        assert found == [(0, size, 200 + line, 200 + line + size, 1.0)]
+
+
 def test_archive_records_lead_back_to_their_response(spark):
     page = b"<html><head><title>A &amp; B</title></head><body><p>One<br>two<script>no()</script> <a href='/x'>x</a></body></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\nX-A: 2\r\n\r\n" + page
