@@ -12,6 +12,9 @@ their five-word shingles have a Jaccard similarity of at least 0.8.
 3. Each window is joined with the first document that has the same run, not with all others,
    so a passage in thousands of documents gives thousands of pairs and not millions.
 4. The pairs are verified on the whole texts, which also gives the passages' limits.
+5. The first document may have only a piece of what later ones share. The stretches of
+   ``least_words`` words around a run that it lacks are therefore joined once more, each with
+   the first document that has the whole stretch or one much like it.
 """
 
 from __future__ import annotations
@@ -180,12 +183,35 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int) -> list[tupl
     return chosen + ([best] if best else [])
 
 
+def _wider_keys(words: np.ndarray, grams: np.ndarray, runs: np.ndarray, passages: list[tuple], least_words: int) -> np.ndarray:
+    """Keys of the ``least_words`` long stretches around these runs that lie in none of the passages.
+
+    Each stretch has the hash of its words, and one of its smallest shingle hashes, which near copies mostly share.
+    """
+    wanted = np.zeros(max(0, len(words) - least_words + 1), bool)
+    for at in np.flatnonzero(np.isin(ngrams(words, RUN), runs)).tolist():
+        wanted[max(0, at + RUN - least_words):at + 1] = True
+    for start, end, *_ in passages:
+        wanted[start:end - least_words + 1] = False
+    if not wanted.any():
+        return np.zeros(0, np.uint64)
+    near = np.zeros(len(wanted), np.uint64)
+    for seed in range(2):
+        lowest, width, size = mix(grams, 200 + seed), 1, least_words - SHINGLE + 1
+        while width < size:
+            step = min(width, size - width)
+            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        near = mix(near ^ lowest, seed)
+    return np.unique(np.concatenate((ngrams(words, least_words)[wanted], near[wanted])))
+
+
 def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages that a document shares with an earlier one.
 
     Returns doc_id, first_word, end_word, other_id, other_first_word, other_end_word and
     similarity. ``other_id`` is the smallest doc_id found to have the passage, so a passage
-    in many documents gives one row for each of them but the first. Words are runs of
+    in many documents gives one row for each of them but the first, and further rows only
+    where others share more of the text around it. Words are runs of
     anything but ASCII white space; A-Z count as a-z. NULL and short texts share nothing, nor
     do rows without doc_id; repetitions inside one document, and rows that repeat its
     doc_id, are not reported. Other columns are ignored.
@@ -206,22 +232,40 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
             rows = []
             ids = [batch.column(c).to_pylist() for c in ("doc_id", "other_id")]
             for i, pair in enumerate(zip(*ids)):
-                a, b = (ngrams(split_words(batch.column(c)[i:i + 1]).hashes, SHINGLE) for c in ("text", "other_text"))
-                rows += [(*pair, *found) for found in shared_passages(a, b, least_words)]
-            columns = list(zip(*rows)) or [[]] * 7
+                words, other = (split_words(batch.column(c)[i:i + 1]).hashes for c in ("text", "other_text"))
+                a, b = ngrams(words, SHINGLE), ngrams(other, SHINGLE)
+                found = shared_passages(a, b, least_words)
+                rows += [(*pair, *passage, None) for passage in found]
+                if batch.column("runs")[i].is_valid:
+                    shared = batch.column("runs")[i].values.to_numpy().view(np.uint64)
+                    keys = _wider_keys(words, a, shared, found, least_words).view(np.int64).tolist()
+                    rows += [(*pair, None, None, None, None, None, key) for key in keys]
+            columns = list(zip(*rows)) or [[]] * 8
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.float64()])],
-                ["doc_id", "other_id", "first_word", "end_word", "other_first_word", "other_end_word", "similarity"])
+                [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 4 + [pa.float64(), pa.int64()])],
+                ["doc_id", "other_id", "first_word", "end_word", "other_first_word", "other_end_word", "similarity", "run"])
+
+    def with_first(members: DataFrame) -> DataFrame:
+        """Each (doc_id, run) with the first document that has the run."""
+        first = members.groupBy("run").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")) \
+            .filter("other_id < last_id").select("run", "other_id").checkpoint()
+        return members.join(first, "run").filter("doc_id <> other_id")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        needed = texts_of(texts, pairs.select("doc_id").union(pairs.select("other_id")))
+        both = (pairs.join(needed, "doc_id")
+                .join(needed.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id"))
+        return both.select("doc_id", "other_id", "runs", "text", "other_text").mapInArrow(
+            compare, "doc_id long, other_id long, first_word int, end_word int, other_first_word int, other_end_word int, "
+                     "similarity double, run long")
 
     windows = texts.mapInArrow(runs, "doc_id long, run long")
-    first = windows.groupBy("run").agg(F.min("doc_id").alias("other_id"), F.max("doc_id").alias("last_id")) \
-        .filter("other_id < last_id").select("run", "other_id").checkpoint()
-    pairs = windows.join(first, "run").filter("doc_id <> other_id").select("doc_id", "other_id").distinct().checkpoint()
-    needed = texts_of(texts, pairs.select("doc_id").union(pairs.select("other_id")))
-    both = (pairs.join(needed, "doc_id")
-            .join(needed.select(F.col("doc_id").alias("other_id"), F.col("text").alias("other_text")), "other_id"))
-    return both.select("doc_id", "other_id", "text", "other_text").mapInArrow(
-        compare, "doc_id long, other_id long, first_word int, end_word int, other_first_word int, other_end_word int, similarity double")
+    pairs = with_first(windows).groupBy("doc_id", "other_id").agg(F.collect_set("run").alias("runs")).checkpoint()
+    found = compared(pairs).checkpoint()
+    others = with_first(found.filter("run is not null").select("doc_id", "run")).select("doc_id", "other_id").distinct() \
+        .join(pairs.select("doc_id", "other_id"), ["doc_id", "other_id"], "left_anti") \
+        .withColumn("runs", F.lit(None).cast("array<long>")).checkpoint()
+    return found.filter("run is null").union(compared(others)).drop("run")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -151,6 +151,17 @@ def test_passage_whose_first_line_also_stands_elsewhere(size, line):
         assert found == [(0, size, 200 + line, 200 + line + size, 1.0)]
 
 
+def test_passage_of_which_earlier_documents_have_pieces(spark):
+    rows = []
+    for case in range(30):
+        own = lambda name: [f"{name}{case}x{i}" for i in range(80)]
+        passage = own("p")[:60]
+        parts = (passage[:46], passage[15:], passage, passage)
+        rows += [(10 * case + i, " ".join(own(f"a{i}") + part + own(f"b{i}"))) for i, part in enumerate(parts)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.other_id, r.first_word, r.end_word) for r in found} == {(10 * c + 3, 10 * c + 2, 80, 140) for c in range(30)}
+
+
 def test_archive_records_lead_back_to_their_response(spark):
     page = b"<html><head><title>A &amp; B</title></head><body><p>One<br>two<script>no()</script> <a href='/x'>x</a></body></html>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-A: 1\r\nX-A: 2\r\n\r\n" + page
