@@ -124,7 +124,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told, unchanged but for a missing ``lang``, which is filled in."""
+    """The documents whose language can be told, unchanged but for a missing ``lang``, which is filled in.
+
+    A model that knows no language can't tell any: all texts with a letter then stay as they are.
+    """
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,13 @@ def test_languages_are_told_apart(spark, data_root):
     assert language.identify_languages(docs.limit(2), nothing).filter("lang_pred = 'und'").count() == 2
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "żółw", None)],
+                                 "doc_id long, text string, lang string")
+    kept = language.keep_identified(docs, language.fit_languages(docs))
+    assert sorted(map(tuple, kept.collect())) == [(1, "some text", None), (4, "żółw", None)]
+
+
 def test_toxic_words_are_learned(spark):
     # Made up for the test: harmless words stand for insults.
     rng = np.random.default_rng(1)
