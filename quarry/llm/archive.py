@@ -24,9 +24,11 @@ SCHEMA = ("warc_type string, record_id string, refers_to string, target_uri stri
           "source_status int, source_headers map<string,string>, source_digest string, block_digest string, "
           "content string, record binary")
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
+# Of a head only the title and these elements hold text, so it doesn't matter where the head ends. An svg may close itself.
+_HIDDEN = re.compile(r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+                     r"|<(script|style|template|noscript|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.S | re.I)
 _TAG = r"""[^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+>"""
-_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]"
+_BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head"
                     r"|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|tr|ul)\b" + _TAG, re.I)
 _OTHER = re.compile(r"</?[a-z]" + _TAG, re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)

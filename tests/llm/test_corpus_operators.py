@@ -184,6 +184,12 @@ def test_archive_records_lead_back_to_their_response(spark):
         assert fields["WARC-Block-Digest"] == archive.digest(body) and record.source_digest == archive.digest(page)
 
 
+@pytest.mark.parametrize("page", ["<head><title>T</title><meta charset=utf-8><body><p>One</p>two", "<head><title>T</title><p>One</p>two",
+                                  "<p>One<svg class='a>b' /></p>two", "<head><style>x</style></head><p>One<svg><text>no</text></svg><p>two"])
+def test_text_after_unclosed_head_and_empty_svg(page):
+    assert archive.plain_text(page) == "One\ntwo"
+
+
 def test_secret_filter_learns_from_surroundings(spark):
     # Made-up keys: the same kind of value is a secret after "token" and none after "commit".
     value = F.substring(F.sha1(F.col("id").cast("string")), 1, 40)
