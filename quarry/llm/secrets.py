@@ -1,6 +1,7 @@
 """Find secrets in texts, and use labelled findings to leave out false alarms.
 
-Every long run of code-like characters with a digit in it is a candidate. A random forest
+Every long run of code-like characters with a digit in it is a candidate, and so is every
+value, however short, that is assigned to a name or stands quoted after one. A random forest
 then judges how the candidate is built, how much of it is dictionary words, where the text
 comes from, and which words stand around it. Everything runs as DataFrame functions and
 Spark ML; texts never leave the JVM.
@@ -33,6 +34,11 @@ DICTIONARY = ("example", "sample", "test", "dummy", "fake", "mock", "placeholder
 # Looked for only where a run begins, so ordinary words cost one look each.
 _CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]*[0-9])[A-Za-z0-9_+/=-]{%d,}" % LEAST_LENGTH
 
+# What leads to a value: a name with a sign of assignment, or a name before a single quoted word.
+_LEAD = r"""([A-Za-z_]["'`\])]*+\s*+(?:=>|:=|[=:])\s*+["'`]?|[A-Za-z_]\s++["'`](?=[^\s"'`]++["'`]))(?=[^\s"'`=:])"""
+_MARK = "\x01"  # put before such values while texts are cut into words
+_VALUE = r"""\x01(?:[^\s"'`\x01]++(?=["'`])|[^\s"'`\x01]*[^\s"'`\x01,;.)\]}>])"""
+
 
 def find_candidates(docs: DataFrame) -> DataFrame:
     """Each candidate of each whole text: doc_id, path, word_no, candidate, before, after.
@@ -41,20 +47,23 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     glued to the candidate. ``path`` is where the text comes from; it may be NULL. NULL and empty texts
     have no candidates, repeated documents have theirs repeatedly. Other columns are ignored.
     """
-    words = docs.select("doc_id", "path", "text").filter(F.col("text").rlike(_CANDIDATE)) \
+    words = docs.select("doc_id", "path", "text").filter(F.col("text").rlike(f"{_CANDIDATE}|{_LEAD}")) \
+        .withColumn("text", F.regexp_replace(F.translate("text", _MARK, ""), _LEAD, f"$1{_MARK}")) \
         .select("doc_id", "path", F.split("text", r"\s+").alias("words"))
     long_words = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("i"), w.alias("word"))),
-                          lambda x: (F.length(x["word"]) >= LEAST_LENGTH) & x["word"].rlike(_CANDIDATE))
+                          lambda x: x["word"].contains(_MARK) | (F.length(x["word"]) >= LEAST_LENGTH) & x["word"].rlike(_CANDIDATE))
     around = lambda first: F.array_join(F.slice("words", first, 2), " ")
     place = words.withColumn("at", F.explode(long_words)).withColumn("i", F.col("at.i"))
     start = F.greatest(F.col("i") - 1, F.lit(1))
     before = F.array_join(F.slice("words", start, F.col("i") + 1 - start), " ")
     found = place.select("doc_id", "path", F.col("i").alias("word_no"), before.alias("left"), around(F.col("i") + 2).alias("right"),
                          F.col("at.word").alias("word")) \
-        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(f"({_CANDIDATE})"), 1)))
+        .withColumn("candidate", F.explode(F.regexp_extract_all("word", F.lit(f"({_VALUE}|{_CANDIDATE})"), 1)))
+    plain = lambda c: F.translate(c, _MARK, "")
     glued = lambda n: F.expr(f"substring_index(word, candidate, {n})")
-    return found.select("doc_id", "path", "word_no", "candidate", F.lower(F.concat_ws(" ", "left", glued(1))).alias("before"),
-                        F.lower(F.concat_ws(" ", glued(-1), "right")).alias("after"))
+    return found.select("doc_id", "path", "word_no", plain("candidate").alias("candidate"),
+                        plain(F.lower(F.concat_ws(" ", "left", glued(1)))).alias("before"),
+                        plain(F.lower(F.concat_ws(" ", glued(-1), "right"))).alias("after"))
 
 
 def _features(findings: DataFrame, dictionary: Sequence[str]) -> DataFrame:

@@ -201,6 +201,15 @@ def test_secret_filter_learns_from_surroundings(spark):
     assert secrets.fit_filter(known.limit(0)) is None and secrets.scan_secrets(docs, None).filter("is_secret").count() == 200
 
 
+def test_short_and_digit_free_secrets_are_candidates(spark):
+    # Made-up credentials.
+    text = """password = "hunter" api_key: 'ABCDEFGHIJKLMNOP', pwd=s3cret!; token "xyzzy" plain words http 0123456789abcdef"""
+    docs = spark.createDataFrame([(1, None, text), (2, None, "nothing here"), (3, None, None)], "doc_id long, path string, text string")
+    found = {r.candidate: r.before for r in secrets.find_candidates(docs).collect()}
+    assert found == {"hunter": 'password = "', "ABCDEFGHIJKLMNOP": "\"hunter\" api_key: '", "s3cret!": "api_key: 'abcdefghijklmnop', pwd=",
+                     "xyzzy": 'pwd=s3cret!; token "', "0123456789abcdef": "words http "}
+
+
 @pytest.mark.parametrize("text", ["", "a", "  A b\tc ", "é A b"])
 def test_words_of_a_text(text):
     words = split_words(pa.array([None, text, text]))
