@@ -142,8 +142,14 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = W
     it is, NULL and empty texts included.
     """
     shared_dir(docs.sparkSession)
-    for i, items in enumerate(_parts(benchmark, block_bytes)):
-        docs = (docs.checkpoint() if i else docs).mapInArrow(_remover(_share(items, window)), docs.schema)
+    parts = _parts(benchmark, block_bytes)
+    if len(parts) == 1:
+        return docs.mapInArrow(_remover(_share(parts[0], window)), docs.schema)
+    turn = clean = 0  # a cut may bring together a window of any other part
+    while clean < len(parts):
+        cuts = docs.sparkSession.sparkContext.accumulator(0)
+        docs = docs.mapInArrow(_remover(_share(parts[turn % len(parts)], window), cuts), docs.schema).checkpoint()
+        turn, clean = turn + 1, 1 if cuts.value else clean + 1
     return docs
 
 
@@ -161,7 +167,7 @@ def cut(index: WindowIndex, text: str) -> str | None:
         text = b"".join([*kept, data[at:]]).decode()
 
 
-def _remover(shared):
+def _remover(shared, cuts=None):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
@@ -169,6 +175,8 @@ def _remover(shared):
             for start, texts in slices(batch.column(column)):
                 part = batch.slice(start, len(texts))
                 if hit := index.hits(split_words(texts, ALPHANUMERIC)):
+                    if cuts is not None:
+                        cuts.add(len(hit))
                     new = texts.to_pylist()
                     for text in hit:
                         new[text] = cut(index, new[text])

@@ -59,6 +59,13 @@ def test_benchmark_text_is_found_and_removed(spark):
     assert kept == {1: "Before  after", 2: "one two three four five six seven eight nine", 3: None, 4: "a  here"}
 
 
+def test_no_benchmark_text_is_left_after_several_passes(spark):
+    docs = spark.createDataFrame([(1, "x one three four two y"), (2, "x three one two four y")], DOCS)
+    items = spark.createDataFrame([(1, "one two"), (2, "three four")], "item_id long, text string")
+    left = decontaminate.remove_benchmark_text(docs, items, block_bytes=6).collect()
+    assert [r.text.split() for r in left] == [["x", "y"]] * 2
+
+
 def test_languages_are_told_apart(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     found = language.document_languages(spark, os.path.join(data_root, "sf0.01")).join(docs, "doc_id").filter("held_out")
