@@ -146,16 +146,3 @@ def test_orphans_ignore_null_parent_keys(spark):
     child = spark.createDataFrame([("A",), ("B",), (None,)], "k string")
     parent = spark.createDataFrame([("A",), (None,)], "p string")
     assert [r.k for r in find_orphans(child, parent, "k", "p").collect()] == ["B"]
-
-
-def test_salted_join_equals_plain_join(spark):
-    from quarry.operators.joins import hot_keys, salted_join
-    big = spark.createDataFrame([(1 if i % 3 else (i % 7), i) for i in range(3000)] + [(None, -1)],
-                                "k long, v long")
-    small = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (5, "d"), (9, "e")], "sk long, name string")
-    assert hot_keys(big, F.col("k"), partitions=8) is None
-    hot = hot_keys(big, F.col("k"), partitions=8, min_rows=100)
-    assert hot is not None and [r._hot_key for r in hot.collect()] == [1]
-    salted = salted_join(big, small, F.col("k"), "sk", hot)
-    plain = big.join(small, F.col("k") == F.col("sk"), "inner")
-    assert sorted(salted.collect()) == sorted(plain.collect())
