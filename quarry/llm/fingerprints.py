@@ -36,6 +36,7 @@ from quarry.session import shared_dir
 
 BITS = 64
 SEED = 42
+CANDIDATE_COST = 16  # of joining and comparing a candidate, in cells filed
 _CHUNK = 1 << 16  # n-grams whose bits are unpacked at once
 
 
@@ -108,7 +109,7 @@ def _ball(bits: int, radius: int) -> int:
 
 
 def _costs(differ: np.ndarray, known: int, distance: int) -> list[float]:
-    """Cells and expected candidates of a fingerprint in one partition, for thresholds -1 to ``distance``.
+    """What a fingerprint's cells and expected candidates in one partition cost, for thresholds -1 to ``distance``.
 
     ``differ`` holds for each of its bits how likely two fingerprints differ there.
     """
@@ -116,7 +117,7 @@ def _costs(differ: np.ndarray, known: int, distance: int) -> list[float]:
     for p in differ:
         chance = chance * (1 - p) + np.append(0, chance[:-1]) * p
     within = np.cumsum(chance)
-    return [0.0] + [_ball(len(differ), (t + 1) // 2) + known * within[t] for t in range(distance + 1)]
+    return [0.0] + [_ball(len(differ), (t + 1) // 2) + CANDIDATE_COST * known * within[t] for t in range(distance + 1)]
 
 
 def _thresholds(costs: list[list[float]], distance: int) -> tuple[float, list[int]]:
@@ -165,10 +166,12 @@ def _cells(known: DataFrame, bits: list[int], threshold: int) -> DataFrame:
 
 def _shared(cells: DataFrame) -> DataFrame:
     """The rows of cells in which an inner fingerprint meets another one, with the least inner one and their number."""
+    # Dealt by cell once, for both the counts and the join. One cell gets at most a row for each fingerprint.
+    cells = cells.repartition("cell")
     met = (cells.groupBy("cell").agg(F.count_if("inner").alias("candidates"), F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("least"),
                                      F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y"))
            .filter("candidates > 0 and x < y").select("cell", "candidates", "least"))
-    return cells.join(met, "cell")
+    return cells.join(met.hint("merge"), "cell")  # no side is small, whatever its estimate
 
 
 def linked_fingerprints(known: DataFrame, distance: int = 4) -> DataFrame:
