@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.cleanse import drop_null_keys
 from quarry.operators.history import keep_latest
 from quarry.operators.keys import number_rows
-from quarry.plans.loaders import new_warehouse
+from quarry.plans.loaders import load_bronze_and_silver, new_warehouse, silver_quality_trend
 from quarry.plans.silver import CUSTOMER_TIEBREAK, clean_customer_rows, silver_sales
 from quarry.session import shared_dir
 from quarry.sources.feeds import FeedLoad, parse_feed_lines
@@ -45,6 +45,14 @@ def parse_delivery(lines: DataFrame, delivery_date: dt.date, feed: str) -> FeedL
     return parse_feed_lines(lines.where(F.col("delivery_date") == delivery_date), schemas={feed: EXTRACT_SCHEMAS[feed]}, freeze=True)
 
 
+def silver_quality_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every delivery through bronze and silver; how the silver checks developed."""
+    warehouse, lines = new_warehouse(spark, "quality-trend"), read_delivery_lines(spark, source_dir)
+    for delivery_date in delivery_dates(lines):
+        load_bronze_and_silver(warehouse, lines.where(F.col("delivery_date") == delivery_date), f"{delivery_date} 00:00:00")
+    return silver_quality_trend(warehouse).withColumn("as_of", F.to_date("as_of")).withColumnRenamed("as_of", "delivery_date")
+
+
 # Sales by order month.
 
 def sales_by_month(warehouse: Warehouse) -> PartTable:

@@ -11,11 +11,12 @@ inputs and load time give the same content.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import longer_than
 from quarry.operators.history import keep_latest
 from quarry.plans.checks import gold_quality_report, silver_quality_report
 from quarry.plans.gold import Gold, dim_customers, dim_products, fact_sales
@@ -23,9 +24,10 @@ from quarry.plans.silver import CUSTOMER_TIEBREAK, SILVER_TRANSFORMS, clean_cust
 from quarry.operators.cleanse import drop_null_keys, stamp_load_time
 from quarry.session import load_time, shared_dir, work_dir
 from quarry.sources.audit import AUDIT_COLUMNS, LoadAudit
-from quarry.sources.extracts import read_extract
+from quarry.sources.extracts import read_extract, read_extracts
 from quarry.sources.feeds import MAX_ERRORS, parse_feed_lines
-from quarry.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS, conform_to_schema
+from quarry.sources.parts import PartTable
+from quarry.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS, TEXT_LIMIT, conform_to_schema
 from quarry.sources.tables import Warehouse, namespaces_of
 
 WrittenHook = Callable[[str, str], None]
@@ -101,8 +103,15 @@ class Loader:
                 self.warehouse.table("bronze", name), self.as_of), "silver", name)
         stored = {name: self.warehouse.table("silver", name) for name in SILVER_TRANSFORMS}
         self.warehouse.full_refresh(silver_quality_report(stored, self.as_of), "silver", "quality_report")
+        self._keep_report(self.warehouse.table("silver", "quality_report"))
         return self.written_df(("silver",)).select("table_name", F.col("rows").alias("rows_written"))
 
+    def _keep_report(self, report: DataFrame) -> None:
+        """Keep the silver checks beside those of other load times; a load repeated replaces its own."""
+        reports = quality_reports(self.warehouse)
+        rows = report.select(F.lit(self.run_id).alias("run_id"), F.lit(self.as_of).cast("timestamp_ntz").alias("as_of"), "*")
+        reports.publish([{"part": self.as_of, "folder": reports.write(rows), "run_id": self.run_id}])
+
     def load_gold(self) -> DataFrame:
         """Store both dimensions, then the fact built from the stored dimensions, then the checks."""
         silver = {name: self.warehouse.table("silver", name) for name in SILVER_TRANSFORMS}
@@ -117,6 +126,26 @@ class Loader:
         return self.written_df(("gold",)).select("table_name", F.col("rows").alias("rows_written"))
 
 
+def quality_reports(warehouse: Warehouse) -> PartTable:
+    """The silver check results of all loads, a part for each load time."""
+    return PartTable(warehouse, "silver", "quality_reports", "run_id string, as_of timestamp_ntz, table_name string, "
+                     "check_name string, violations bigint, passed boolean", "run_id string")
+
+
+def silver_quality_trend(warehouse: Warehouse) -> DataFrame:
+    """The silver checks of successive loads, each beside the load before, from stored reports and the audit.
+
+    ``rows_checked`` is what the same load wrote to the table. The first load has nothing to compare with.
+    """
+    written = (warehouse.table("audit", "load_audit").where("layer = 'silver' and status = 'ok'")
+               .groupBy("run_id", "table_name").agg(F.max("rows").alias("rows_checked")))
+    before = F.lag("violations").over(Window.partitionBy("table_name", "check_name").orderBy("as_of"))
+    return (quality_reports(warehouse).read().withColumn("previous_violations", before)
+            .join(written, ["run_id", "table_name"], "left")
+            .select("as_of", "table_name", "check_name", "violations", "rows_checked", "previous_violations",
+                    (F.col("violations") - F.col("previous_violations")).alias("change")))
+
+
 def _audited(loader: Loader, step: Callable[[], DataFrame]) -> DataFrame:
     try:
         return step()
@@ -152,6 +181,18 @@ def load_silver_and_gold(warehouse: Warehouse, as_of: str, **kwargs) -> Loader:
     return loader
 
 
+def load_bronze_and_silver(warehouse: Warehouse, lines: DataFrame, as_of: str, **kwargs) -> Loader:
+    """Delivered lines through bronze and silver in one run."""
+    loader = Loader(warehouse, as_of, **kwargs)
+
+    def both() -> DataFrame:
+        loader.load_bronze(lines)
+        return loader.load_silver()
+
+    _audited(loader, both)
+    return loader
+
+
 def run_warehouse(warehouse: Warehouse, lines: DataFrame, as_of: str,
                   max_errors: int = MAX_ERRORS, **kwargs) -> Loader:
     """Delivered lines through bronze, silver and gold with one load time.
@@ -170,6 +211,42 @@ def run_warehouse(warehouse: Warehouse, lines: DataFrame, as_of: str,
     return loader
 
 
+def store_within_limit(warehouse: Warehouse, df: DataFrame, layer: str, name: str,
+                       limit: int = TEXT_LIMIT) -> tuple[DataFrame, tuple[str, str, int, int, bool]]:
+    """Store a table only if no text in it is longer than ``limit`` characters.
+
+    The new version is written first and judged as it would be stored. If it is refused, the table keeps its
+    content. Returns the rows offered, whether stored or not, and a report: layer, table, rows, rows with a longer text, stored.
+    """
+    staged = warehouse.stage(df, layer, name)
+    texts = [f.name for f in df.schema if f.dataType.typeName() == "string"]
+    longer = F.greatest(F.lit(False), F.lit(False), *(F.coalesce(longer_than(c, limit), F.lit(False)) for c in texts))
+    rows, violations = staged.rows.agg(F.count(F.lit(1)), F.count_if(longer)).first()
+    if not violations:
+        warehouse.publish(staged)
+    return staged.rows, (layer, name, rows, violations, not violations)
+
+
+def load_within_limits(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: str) -> DataFrame:
+    """Rebuild silver and gold from raw extracts, storing only tables that keep the text limit; one report row per table.
+
+    A refused table stops no other one: gold is built from all the new silver rows.
+    """
+    silver, reports = {}, []
+
+    def store(df: DataFrame, layer: str, name: str) -> DataFrame:
+        rows, report = store_within_limit(warehouse, df, layer, name)
+        reports.append(report)
+        return rows
+
+    for name, transform in SILVER_TRANSFORMS.items():
+        silver[name] = store(transform(raw[name], as_of), "silver", name)
+    customers = store(dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]), "gold", "dim_customers")
+    products = store(dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]), "gold", "dim_products")
+    store(fact_sales(silver["crm_sales_details"], customers, products), "gold", "fact_sales")
+    return warehouse.spark.createDataFrame(reports, "layer string, table_name string, rows bigint, violations bigint, stored boolean")
+
+
 def stage_extracts_as_bronze(warehouse: Warehouse, spark: SparkSession, source_dir: str) -> None:
     """Refresh the bronze tables from typed extracts that were already loaded elsewhere."""
     for name in EXTRACTS:
@@ -242,6 +319,11 @@ def load_gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return loader.written_df(("gold",)).select("table_name", F.col("rows").alias("rows_written"))
 
 
+def enforce_text_limits_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offer all silver and gold tables for storage; which ones keep the text limit and were stored."""
+    return load_within_limits(new_warehouse(spark, "text-limits"), read_extracts(spark, source_dir), load_time(spark))
+
+
 def run_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "warehouse")
     loader = run_warehouse(wh, read_extract(spark, source_dir, "feed_lines"), load_time(spark))

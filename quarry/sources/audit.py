@@ -6,10 +6,13 @@ import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 AUDIT_SCHEMA = ("run_id string, layer string, table_name string, rows bigint, rejects bigint, "
-                "status string, error string, seconds double, as_of timestamp_ntz")
+                "status string, error string, seconds double, as_of timestamp_ntz, "
+                "error_class string, error_state string")
 AUDIT_COLUMNS = ("layer", "table_name", "rows", "rejects", "status", "error", "seconds")
 
 
@@ -22,6 +25,14 @@ class AuditRow:
     status: str = "ok"
     error: str | None = None
     seconds: float = 0.0
+    error_class: str | None = None
+    error_state: str | None = None
+
+
+def describe_error(exc: Exception) -> tuple[str, str, str | None]:
+    """Message, class and SQL state of an error; Spark names both, other errors have only their type."""
+    condition, state = (exc.getCondition(), exc.getSqlState()) if isinstance(exc, PySparkException) else (None, None)
+    return f"{type(exc).__name__}: {exc}", condition or type(exc).__name__, state
 
 
 @dataclass
@@ -41,7 +52,7 @@ class LoadAudit:
             yield row
         except Exception as exc:
             row.status, row.rows = "failed", 0
-            row.error = f"{type(exc).__name__}: {exc}"
+            row.error, row.error_class, row.error_state = describe_error(exc)
             raise
         finally:
             row.seconds = max(0.0, time.monotonic() - start)
@@ -49,7 +60,6 @@ class LoadAudit:
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         data = [(self.run_id, r.layer, r.table_name, int(r.rows), int(r.rejects), r.status, r.error,
-                 float(r.seconds), None) for r in self.rows]
+                 float(r.seconds), None, r.error_class, r.error_state) for r in self.rows]
         df = spark.createDataFrame(data, AUDIT_SCHEMA)
-        from pyspark.sql import functions as F
         return df.withColumn("as_of", F.lit(self.as_of).cast("timestamp_ntz"))

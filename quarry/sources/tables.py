@@ -32,6 +32,16 @@ def namespaces_of(root: str) -> dict[str, str]:
     return {layer: f"{layer}_{own}" for layer in LAYERS + ("audit",)}
 
 
+@dataclass
+class Staged:
+    """A written version of a table that readers don't see yet."""
+
+    layer: str
+    name: str
+    version: str
+    rows: DataFrame
+
+
 @dataclass
 class Warehouse:
     """A warehouse rooted in a shared folder, one catalog namespace per layer.
@@ -76,6 +86,20 @@ class Warehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
         return next(r["data_type"] for r in rows if r["col_name"] == "Location")
 
+    def stage(self, df: DataFrame, layer: str, name: str) -> Staged:
+        """Write ``df`` as the next version of a table, which nobody reads before ``publish``."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespaces[layer])}")
+        version = f"{self.root.rstrip('/')}/{layer}/{name}/v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(version)
+        written = self.spark.read.parquet(version)
+        if list(written.columns) != list(df.columns):
+            raise RuntimeError(f"staged version of {layer}.{name} has columns {written.columns}")
+        return Staged(layer, name, version, written)
+
+    def publish(self, staged: Staged) -> None:
+        """Make a staged version the table's content."""
+        self._point_at(staged.layer, staged.name, staged.version, staged.rows)
+
     def full_refresh(self, df: DataFrame, layer: str, name: str) -> int:
         """Replace a table's content with ``df``; returns the number of rows written.
 
@@ -83,14 +107,9 @@ class Warehouse:
         from the staged files' Parquet footers, which also proves the new
         version readable before the table is switched to it.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(self.namespaces[layer])}")
-        version = f"{self.root.rstrip('/')}/{layer}/{name}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
-        written = self.spark.read.parquet(version)
-        rows = written.count()
-        if list(written.columns) != list(df.columns):
-            raise RuntimeError(f"staged version of {layer}.{name} has columns {written.columns}")
-        self._point_at(layer, name, version, written)
+        staged = self.stage(df, layer, name)
+        rows = staged.rows.count()
+        self.publish(staged)
         return rows
 
     def _point_at(self, layer: str, name: str, version: str, written: DataFrame) -> None:
