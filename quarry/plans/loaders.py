@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import longer_than
+from quarry.operators.cleanse import drop_null_keys
 from quarry.operators.history import keep_latest
 from quarry.plans.checks import gold_quality_report, silver_quality_report
 from quarry.plans.gold import Gold, dim_customers, dim_products, fact_sales
-from quarry.plans.silver import CUSTOMER_TIEBREAK, SILVER_TRANSFORMS, clean_customer_rows
-from quarry.operators.cleanse import drop_null_keys, stamp_load_time
+from quarry.plans.silver import CUSTOMER_TIEBREAK, SILVER_TRANSFORMS, silver_customers
 from quarry.session import load_time, shared_dir, work_dir
 from quarry.sources.audit import AUDIT_COLUMNS, LoadAudit
 from quarry.sources.extracts import read_extract, read_extracts
@@ -255,25 +255,41 @@ def stage_extracts_as_bronze(warehouse: Warehouse, spark: SparkSession, source_d
 
 # Incremental merge of customer records.
 
-CUSTOMER_STATE = "crm_cust_info_latest_raw"
+def customer_changes(warehouse: Warehouse) -> PartTable:
+    """The raw customer records of all merged batches, a part for each batch since the last compaction."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_SCHEMAS["crm_cust_info"])
+    return PartTable(warehouse, "silver", "customer_changes", columns, "records bigint")
 
 
-def merge_customers(warehouse: Warehouse, batch: DataFrame, as_of: str) -> int:
-    """Merge a batch of raw customer records into the stored silver customer table.
+def _newest_customers(records: DataFrame) -> DataFrame:
+    return keep_latest(drop_null_keys(records, ["cst_id"]), ["cst_id"], "cst_create_date", list(CUSTOMER_TIEBREAK))
 
-    The newest raw record per id is kept as merge state beside the cleaned
-    table, because the tie-break compares raw values that cleaning changes.
-    The choice is a ``min`` over a struct, so merging batches in any split or
-    order, or the same batch twice, ends in the same table. Returns the rows
-    of the cleaned table.
+
+def merge_customers(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge a batch of raw customer records into the stored ones.
+
+    Only the batch's newest record per customer is written; what was stored before is neither read nor
+    written. Readers merge the batches: the newest record of all wins, so splitting the records
+    in another way or order, or merging a batch twice, gives the same customers.
     """
-    incoming = drop_null_keys(batch, ["cst_id"])
-    if warehouse.exists("silver", CUSTOMER_STATE):
-        incoming = incoming.unionByName(warehouse.table("silver", CUSTOMER_STATE))
-    latest = keep_latest(incoming, ["cst_id"], "cst_create_date", list(CUSTOMER_TIEBREAK))
-    warehouse.full_refresh(latest, "silver", CUSTOMER_STATE)
-    state = warehouse.table("silver", CUSTOMER_STATE)
-    return warehouse.full_refresh(stamp_load_time(clean_customer_rows(state), as_of), "silver", "crm_cust_info")
+    stored = customer_changes(warehouse)
+    folder = stored.write(_newest_customers(batch))
+    records = warehouse.spark.read.schema(stored.schema).parquet(folder).count()
+    if records:
+        stored.publish([{"part": uuid.uuid4().hex, "folder": folder, "records": records}])
+
+
+def merged_customers(warehouse: Warehouse, as_of: str) -> DataFrame:
+    """The cleaned newest record of every customer merged so far."""
+    return silver_customers(customer_changes(warehouse).read(), as_of)
+
+
+def compact_customers(warehouse: Warehouse) -> None:
+    """Replace the merged batches by one part, so that readers have less to merge. Changes no customer."""
+    stored = customer_changes(warehouse)
+    folder = stored.write(_newest_customers(stored.read()))
+    records = warehouse.spark.read.schema(stored.schema).parquet(folder).count()
+    stored.publish([{"part": uuid.uuid4().hex, "folder": folder, "records": records}], keep_log=False)
 
 
 # Jobs over a folder of raw extracts; each writes into a new warehouse in the shared folder.
@@ -354,5 +370,5 @@ def upsert_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     batch_key = F.coalesce(F.year("cst_create_date"), F.lit(0))
     years = sorted((r[0] for r in raw.select(batch_key).distinct().collect()), reverse=True)
     for year in years:
-        merge_customers(wh, raw.where(batch_key == year), as_of)
-    return wh.table("silver", "crm_cust_info")
+        merge_customers(wh, raw.where(batch_key == year))
+    return merged_customers(wh, as_of)

@@ -90,8 +90,15 @@ def test_merge_customers_any_split_and_replay(spark, odd):
     wh = _warehouse(spark, "merge")
     parts = raw.randomSplit([0.3, 0.3, 0.4], seed=3)
     for part in (parts[2], parts[0], parts[1], parts[0]):
-        loaders.merge_customers(wh, part, AS_OF)
-    assert same_rows(wh.table("silver", "crm_cust_info"), expected)
+        before = loaders.customer_changes(wh).parts()
+        loaders.merge_customers(wh, part)
+        assert before.items() <= loaders.customer_changes(wh).parts().items()  # nothing stored is written again
+    assert same_rows(loaders.merged_customers(wh, AS_OF), expected)
+    loaders.compact_customers(wh)
+    assert len(loaders.customer_changes(wh).parts()) == 1
+    loaders.merge_customers(wh, parts[1])
+    loaders.merge_customers(wh, raw.limit(0))
+    assert same_rows(loaders.merged_customers(wh, AS_OF), expected)
 
 
 def test_warehouses_in_one_session_do_not_see_each_other(spark, data_root, tiny):

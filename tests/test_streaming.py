@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from quarry.operators.quality import same_rows
+from quarry.plans.loaders import merged_customers
 from quarry.plans.silver import silver_customers, silver_sales
 from quarry.sources.tables import Warehouse
 from quarry.streaming.customers import start_customer_changes
@@ -58,10 +59,10 @@ def test_customer_change_stream(spark, odd):
     def run(landing, root):
         wh = holder.setdefault("wh", Warehouse(spark, f"{root}/wh", {k: f"{k}_stream" for k in
                                                                     ("bronze", "silver", "gold", "audit")}))
-        return [start_customer_changes(spark, landing, wh, f"{root}/ck", AS_OF, files_per_batch=1)]
+        return [start_customer_changes(spark, landing, wh, f"{root}/ck", files_per_batch=1)]
 
     _two_waves(spark, raw, run)
-    assert same_rows(holder["wh"].table("silver", "crm_cust_info"), silver_customers(raw, AS_OF))
+    assert same_rows(merged_customers(holder["wh"], AS_OF), silver_customers(raw, AS_OF))
 
 
 def test_feed_file_stream(spark):
