@@ -490,3 +490,42 @@ def late_shipment_rate_by_product_line_job(spark: SparkSession, source_dir: str)
 
 def hot_customer_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return hot_customer_share(read_silver(spark, source_dir)["crm_sales_details"])
+
+
+def revenue_change_drivers(star: DataFrame) -> DataFrame:
+    """Each category's revenue change from year to year, split into new products, dropped products, units and prices.
+
+    A product's sums of a year count once for that year and once as the previous ones of the next, so both
+    years meet in one aggregation. The units' effect is what the change in units would have earned at the previous
+    year's revenue per unit; what remains of a continued product's change is the effect of prices.
+    """
+    shared_dir(star.sparkSession)
+    yearly = (star.where(F.col("order_date").isNotNull())
+              .groupBy("category", "product_key", F.year("order_date").alias("year"))
+              .agg(_sum0("sales_amount").alias("revenue"), _sum0("quantity").alias("units")).checkpoint())
+    first, last = yearly.agg(F.min("year"), F.max("year")).first()
+    now = yearly.select("category", "product_key", "year", "revenue", "units", F.lit(None).cast("long").alias("previous_revenue"),
+                        F.lit(None).cast("long").alias("previous_units"))
+    before = yearly.select("category", "product_key", F.col("year") + 1, F.lit(None).cast("long"), F.lit(None).cast("long"),
+                           "revenue", "units")
+    sums = ("revenue", "units", "previous_revenue", "previous_units")
+    # One row per product and pair of years; a side without sales stays NULL.
+    pairs = (now.union(before).where(F.col("year").between((first or 0) + 1, last or 0))
+             .groupBy("category", "year", "product_key").agg(*(F.sum(c).alias(c) for c in sums)))
+    continued = F.col("revenue").isNotNull() & F.col("previous_revenue").isNotNull()
+    earned = F.expr("cast(units - previous_units as decimal(19, 0)) * cast(previous_revenue as decimal(19, 0)) "
+                    "div nullif(previous_units, 0)")
+    parts = pairs.select(
+        "category", "year", "revenue", "previous_revenue",
+        F.when(F.col("previous_revenue").isNull(), F.col("revenue")).alias("new_products"),
+        F.when(F.col("revenue").isNull(), -F.col("previous_revenue")).alias("dropped_products"),
+        F.when(continued, earned).alias("volume_effect"))
+    totals = parts.groupBy("category", "year").agg(*(_sum0(c).alias(c) for c in parts.columns[2:]))
+    change = F.col("revenue") - F.col("previous_revenue")
+    return totals.select("category", "year", "revenue", "previous_revenue", change.alias("revenue_change"), "new_products",
+                         "dropped_products", "volume_effect",
+                         (change - F.col("new_products") - F.col("dropped_products") - F.col("volume_effect")).alias("price_effect"))
+
+
+def revenue_change_drivers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue_change_drivers(gold_from_extracts(spark, source_dir).fact_with(product_columns=("category",)))
