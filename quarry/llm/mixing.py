@@ -23,13 +23,47 @@ MOST_REPEATS = 3
 SEED = 7
 _BUCKET_ROWS = 5000  # documents whose places are summed up in one task
 _DRAWS = 1 << 14  # draws that come from one row
-_STEPS = (1_000_003, 1_000_033)  # primes: the one that does not divide a number of blocks permutes them
+_WALK = 64  # steps after which a block number is found but for one draw in 2 to the power of 64
 
 
 def word_list(text: Column) -> Column:
     """The runs of anything but ASCII white space; none for NULL."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", "")
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def word_count(text: Column) -> Column:
+    """The length of ``word_list``, found without making the list."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+
+
+def permuted(number: Column, n: Column, *key: Column) -> Column:
+    """The place of ``number``, from 0 to n - 1, in a pseudorandom permutation of these numbers; each key gives another one.
+
+    Odd factors, sums and shifted bits permute the numbers of a fixed count of bits. A place outside the range is
+    permuted again until it falls inside, which keeps the whole a permutation.
+    """
+    bits = F.length(F.bin(n - 1))
+    mask = F.pow(F.lit(2), bits).cast("long") - 1
+
+    def draw(i: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(SEED), F.lit(i), *key), F.lit(1 << 22))  # small enough for products of 40-bit numbers
+
+    # Bound once, as fields of a variable, and not worked out again at every step.
+    fixed = F.struct(mask.alias("mask"), F.floor((bits + 1) / 2).cast("int").alias("half"), n.cast("long").alias("n"),
+                     *((draw(i) * 2 + 1).alias(f"factor{i}") for i in (0, 1)), *(draw(i + 2).alias(f"term{i}") for i in (0, 1)))
+
+    def step(x: Column, f: Column, i: int) -> Column:
+        x = (x * f[f"factor{i}"] + f[f"term{i}"]).bitwiseAND(f["mask"])
+        return F.transform(F.array(x), lambda y: y.bitwiseXOR(F.call_function("shiftright", y, f["half"])))[0]
+
+    def walk(f: Column) -> Column:
+        start = F.struct(number.cast("long").alias("x"), F.lit(False).alias("found"))
+        def on(state: Column, _: Column) -> Column:
+            x = step(step(state["x"], f, 0), f, 1)
+            return F.when(state["found"], state).otherwise(F.transform(F.array(x), lambda y: F.struct(y.alias("x"), (y < f["n"]).alias("found")))[0])
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_WALK)), start, on)["x"]
+
+    return F.transform(F.array(fixed), walk)[0]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS) -> DataFrame:
@@ -69,7 +103,7 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
     """
     shared_dir(docs.sparkSession)
     buckets = 1 + docs.count() // _BUCKET_ROWS
-    sized = docs.withColumn("mix_size", F.size(word_list(F.col("text"))).cast("long")) \
+    sized = docs.withColumn("mix_size", word_count(F.col("text"))) \
         .withColumn("mix_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
     sums = sized.groupBy("source", "mix_bucket").agg(F.sum("mix_size").alias("size")).checkpoint()
     blocks = F.ceil(F.col("source_size") / block_words)
@@ -79,15 +113,15 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame
                .withColumn("blocks", blocks).withColumn("draws", draws)
                .withColumn("shards", F.ceil(F.sum("draws").over(Window.partitionBy()) / SHARD_BLOCKS)).checkpoint())
     before = F.sum("size").over(Window.partitionBy("source").orderBy("mix_bucket")) - F.col("size")
-    places = (sums.withColumn("before", before).alias("a")
+    places = (sums.withColumn("mix_before", before).alias("a")
               .join(sources.alias("b"), F.col("a.source").eqNullSafe(F.col("b.source")))
-              .select(F.col("a.source").alias("mix_source"), F.col("mix_bucket").alias("mix_place"), "before",
+              .select(F.col("a.source").alias("mix_source"), F.col("mix_bucket").alias("mix_place"), "mix_before",
                       F.col("source_no").alias("mix_source_no")).checkpoint())
     inside = Window.partitionBy("mix_source_no", "mix_bucket").orderBy("doc_id", "mix_text_hash") \
         .rowsBetween(Window.unboundedPreceding, 0)
     placed = (sized.withColumn("mix_text_hash", F.xxhash64("text"))
               .join(places, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_bucket") == F.col("mix_place")))
-              .withColumn("mix_start", F.col("before") + F.sum("mix_size").over(inside) - F.col("mix_size")))
+              .withColumn("mix_start", F.col("mix_before") + F.sum("mix_size").over(inside) - F.col("mix_size")))
     return placed.select(*docs.columns, "mix_size", "mix_source_no", "mix_start"), sources
 
 
@@ -95,15 +129,13 @@ def _draws(sources: DataFrame) -> DataFrame:
     """One row per draw: source_no, copy, block and shard."""
     last = lambda n: (F.col(n) - 1).cast("long")
     number = F.col("run") * _DRAWS + F.col("step")
-    step = F.when(F.col("blocks") % _STEPS[0] == 0, F.lit(_STEPS[1])).otherwise(F.lit(_STEPS[0]))
-    shift = F.pmod(F.xxhash64(F.lit(SEED), "source_no", "copy"), F.col("blocks"))
     return (sources.filter("draws > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last("draws") / _DRAWS))))
             .repartition("source_no", "run")
             .withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.least(
                 F.lit(_DRAWS - 1).cast("long"), last("draws") - F.col("run") * _DRAWS))))
             .withColumn("copy", F.floor(number / F.col("blocks")))
-            .withColumn("block", (number % F.col("blocks") * step + shift) % F.col("blocks"))
+            .withColumn("block", permuted(number % F.col("blocks"), F.col("blocks"), F.col("source_no"), F.col("copy")))
             .select("source_no", "copy", "block",
                     F.pmod(F.xxhash64(F.lit(SEED), "source_no", number), F.col("shards")).alias("shard")))
 
@@ -143,12 +175,12 @@ def mixed_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFram
     keys = ["mix_source_no", "mix_start"]
     parts = _taken(placed.select(*keys, "mix_size"), sources, block_words).groupBy("source_no", "mix_start", "copy") \
         .agg(F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("mix_parts"), F.sum("n_words").alias("mix_taken")) \
-        .withColumnRenamed("source_no", "mix_source_no")
-    words = F.flatten(F.transform("mix_parts", lambda p: F.slice(
-        F.col("mix_words"), (p["first_word"] + 1).cast("int"), p["n_words"].cast("int"))))
+        .withColumnRenamed("source_no", "mix_source_no").drop("copy")
+    # The words are a variable, so that the text is split once and not for every part.
+    words = F.flatten(F.flatten(F.transform(F.array(word_list(F.col("text"))), lambda words: F.transform("mix_parts", lambda p: F.slice(
+        words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int"))))))
     text = F.when(F.col("mix_taken") == F.col("mix_size"), F.col("text")).otherwise(F.array_join(words, " "))
-    return (placed.filter("mix_size > 0").join(parts, keys).withColumn("mix_words", word_list(F.col("text")))
-            .withColumn("text", text).select(*docs.columns))
+    return (placed.filter("mix_size > 0").join(parts, keys).withColumn("text", text).select(*docs.columns))
 
 
 def mix_report(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:

@@ -110,6 +110,27 @@ def test_mix_meets_its_targets(spark):
     assert taken == report.taken.sum()
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 7, 64, 1000])
+def test_blocks_are_permuted(spark, n):
+    columns = [mixing.permuted(F.col("id"), F.lit(n), F.lit(key)) for key in range(3)]
+    orders = list(zip(*spark.range(n).orderBy("id").select(*columns).collect()))
+    assert all(sorted(order) == list(range(n)) for order in orders)
+    if n > 10:
+        assert len(set(orders)) == 3
+        steps = {(b - a) % n for a, b in zip(orders[0], orders[0][1:])}
+        assert len(steps) > n / 3  # neighbours don't stay neighbours
+
+
+def test_long_texts_and_clashing_names_are_mixed(spark):
+    # Made-up texts: a million blanks, and many words.
+    rows = [(1, " " * 1_000_000 + "one two" + "\n" * 1_000_000, "a"), (2, "word " * 300_000, "b"), (3, "few words here", "a")]
+    docs = spark.createDataFrame(rows, DOCS + ", source string").withColumns({c: F.lit(0) for c in ("before", "copy", "block", "size")})
+    assert {r.doc_id: r["size"] for r in mixing.mix_report(docs).collect()} == {1: 2, 2: 300_000, 3: 3}
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert set("".join(r.text for r in mixed.filter("doc_id = 2").collect()).split()) == {"word"}
+
+
 def test_ids_are_packed_and_read_one_by_one():
     ids = np.random.default_rng(2).choice([0, 5, 255, 256, 70_000, 2**24, 2**32 - 1], 3000).astype(np.uint32)
     packed = tokens.PackedIds(tokens.pack_ids(ids))
