@@ -131,7 +131,7 @@ def _draws(sources: DataFrame) -> DataFrame:
     number = F.col("run") * _DRAWS + F.col("step")
     return (sources.filter("draws > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last("draws") / _DRAWS))))
-            .repartition("source_no", "run")
+            .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "run")
             .withColumn("step", F.explode(F.sequence(F.lit(0).cast("long"), F.least(
                 F.lit(_DRAWS - 1).cast("long"), last("draws") - F.col("run") * _DRAWS))))
             .withColumn("copy", F.floor(number / F.col("blocks")))
@@ -149,7 +149,8 @@ def _taken(placed: DataFrame, sources: DataFrame, block_words: int) -> DataFrame
              .withColumn("first_word", start - F.col("mix_start"))
              .withColumn("n_words", F.least((F.col("block") + 1) * block_words, end) - start)
              .withColumnRenamed("mix_source_no", "source_no"))
-    return parts.join(_draws(sources), ["source_no", "block"])
+    # The draws grow with the corpus, though Spark takes them for few.
+    return parts.join(_draws(sources).hint("merge"), ["source_no", "block"])
 
 
 def mixed_blocks(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
