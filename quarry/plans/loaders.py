@@ -30,6 +30,7 @@ from quarry.sources.parts import PartTable
 from quarry.sources.schemas import EXTRACT_SCHEMAS, EXTRACTS, TEXT_LIMIT, conform_to_schema
 from quarry.sources.tables import Warehouse, namespaces_of
 
+SALES = "crm_sales_details"
 WrittenHook = Callable[[str, str], None]
 
 
@@ -311,7 +312,8 @@ def csv_bulk_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed sales rows from the delivered sales files, by position, rejects counted."""
     lines = read_extract(spark, source_dir, "feed_lines")
     sales_files = lines.where(F.col("file_name").startswith("source_crm/sales_details_"))
-    return parse_feed_lines(sales_files).accepted("crm_sales_details")
+    shared_dir(spark)
+    return parse_feed_lines(sales_files, schemas={SALES: EXTRACT_SCHEMAS[SALES]}, freeze=True).accepted(SALES)
 
 
 def feed_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame:
