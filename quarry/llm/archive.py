@@ -14,6 +14,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ _OTHER = re.compile(r"</?[a-z]" + _TAG, re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"""<(a|area|link|img|script|iframe)\b[^>]*?\s(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _CHARSET = re.compile(rb"""<meta\b[^>]*?charset\s*=\s*["']?([\w.:-]+)""", re.I)
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 def digest(data: bytes) -> str:
@@ -60,6 +62,46 @@ def split_response(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
     return int(status[1]) if status else None, headers, body
 
 
+def _unchunked(body: bytes) -> bytes:
+    """A chunked body in one piece; one that holds no chunks, as some crawlers store it, stays as it is."""
+    parts, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes) -> bytes:
+    """A gzip or deflate body unpacked, as far as it is whole; one that is not packed stays as it is."""
+    for window in (47, -15):  # with a gzip or zlib header, and without any
+        parts, rest = [], body
+        try:
+            while rest:
+                unpack = zlib.decompressobj(window)
+                parts.append(unpack.decompress(rest))
+                rest = unpack.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
+def payload(headers: dict[str, str], body: bytes) -> bytes | None:
+    """The body as it was before it was packed for transfer; None if it is packed in a way not known here."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    for coding in reversed(re.split(r"[\s,]+", headers.get("content-encoding", "").lower())):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body)
+        elif coding not in ("", "identity"):
+            return None
+    return body
+
+
 def decoded(body: bytes, content_type: str) -> str:
     """The body as text in the charset of its header, else of its meta tag, else UTF-8; wrong bytes are replaced."""
     named = re.search(r"charset\s*=\s*[\"']?([\w.:-]+)", content_type, re.I)
@@ -86,15 +128,16 @@ def warc_record(fields: dict[str, str | None], block: bytes) -> bytes:
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def derived_records(record_id: str | None, target_uri: str | None, date: str | None, block: bytes | None) -> Iterator[dict]:
+def derived_records(record_id: str | None, target_uri: str | None, date: str | None, block: bytes | None,
+                    payload_digest: str | None = None) -> Iterator[dict]:
     """The metadata record of one response and, for HTML or plain text, its conversion record."""
     status, headers, body = split_response(block or b"")
-    source = digest(body)
+    source, body = payload_digest or digest(body), payload(headers, body)
     refers_to = record_id or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{target_uri} {date} {source}')}>"
     kind = headers.get("content-type", "text/html")
     media = kind.partition(";")[0].strip().lower()
-    page = decoded(body, kind) if media in ("text/html", "application/xhtml+xml", "text/plain") else None
-    about: dict = {"status": status, "headers": headers, "payload_digest": source, "payload_length": len(body)}
+    page = decoded(body, kind) if body is not None and media in ("text/html", "application/xhtml+xml", "text/plain") else None
+    about: dict = {"status": status, "headers": headers, "payload_digest": source, "payload_length": None if body is None else len(body)}
     if page is not None and media != "text/plain":
         title = _TITLE.search(page)
         about["title"] = " ".join(html.unescape(title[1]).split()) if title else None
@@ -123,7 +166,9 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
 
     ``block`` is the whole HTTP response. A NULL or empty block counts as an empty page. A
     response without record_id gets one from its address, date and payload. Media types other
-    than HTML and plain text have metadata only. Repeated responses give repeated records
+    than HTML and plain text have metadata only, and so have bodies packed otherwise than chunked, by gzip or by deflate.
+    A further column ``payload_digest``, the digest that the response's own record gives, is kept as it is; where it
+    is missing or NULL, the digest of the body as stored takes its place. Repeated responses give repeated records
     with the same ids. Other columns are ignored.
     """
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,5 +177,6 @@ def build_derivatives(responses: DataFrame) -> DataFrame:
                 rows = batch.slice(start, 256).to_pylist()
                 yield pa.RecordBatch.from_pylist([record for r in rows for record in derived_records(**r)], schema=_TYPES)
 
+    given = F.col("payload_digest").cast("string") if "payload_digest" in responses.columns else F.lit(None).cast("string")
     return responses.select(*(F.col(c).cast("string") for c in ("record_id", "target_uri", "date")),
-                            F.col("block").cast("binary")).mapInArrow(derive, SCHEMA)
+                            F.col("block").cast("binary"), given.alias("payload_digest")).mapInArrow(derive, SCHEMA)
