@@ -28,7 +28,8 @@ from quarry.session import work_dir
 
 SEGMENT_IDS = 1 << 20
 BLOCK_BITS = 512
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 192 << 20  # of words and their ids, in each worker process
+WORD_OVERHEAD = 170  # bytes that a cached word takes besides its letters and ids
 
 
 def pack_ids(ids: np.ndarray) -> bytes:
@@ -86,7 +87,7 @@ class PackedIds:
         return below
 
 
-class _Encoder(dict):
+class _Encoder:
     """Ids of whole texts, as bytes of unsigned 32-bit integers.
 
     Where the tokenizer drops white space and never joins what it separates, a text's ids
@@ -97,31 +98,85 @@ class _Encoder(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        cut = self.tokenizer.pre_tokenizer and self.tokenizer.pre_tokenizer.pre_tokenize_str("a b")
-        self.by_word = bool(cut) and [piece for piece, _ in cut] == ["a", "b"]
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode new words in one text, and tell their ids apart by where they come from."""
+        self.by_word = self.pieces("a b") == ["a", "b"]
+        # A full stop or comma after a letter is encoded apart from the word.
+        self.cuts_marks = self.pieces("a.") == ["a", "."] and self.pieces("a,") == ["a", ","]
+        normalizer = self.tokenizer.normalizer
+        self.lower = bool(normalizer) and normalizer.normalize_str("AZ") == "az"
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a piece
+        if suffix:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def pieces(self, text: str) -> list[str]:
+        cut = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in cut.pre_tokenize_str(text)] if cut else [text]
+
+    def add(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Keep each word's ids; word i has those from ``ends[i]`` to ``ends[i + 1]``."""
+        data, ends = ids.tobytes(), (ends * 4).tolist()
+        self.known.update(zip(words, (data[a:b] for a, b in zip(ends, ends[1:]))))
+        self.size += len(data) + sum(map(len, words)) + WORD_OVERHEAD * len(words)
+
+    def learn_plain(self, words: list[bytes]) -> bool:
+        """Encode words of letters only in one text; each ends with the only id in it that can end a piece."""
+        text = b" ".join(words).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            return False
+        self.add(words, ids, np.concatenate(([0], ends)))
+        return True
+
+    def learn_any(self, words: list[bytes]) -> None:
+        """Encode words in one text, and tell their ids apart by where they come from."""
         texts = [w.decode() for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         at = np.fromiter((a for a, _ in found.offsets), np.int64, len(found.offsets))
-        ends = np.searchsorted(at, starts) * 4
-        ids = np.array(found.ids, "<u4").tobytes()
-        self.update(zip(words, (ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist()))))
+        self.add(words, np.array(found.ids, "<u4"), np.searchsorted(at, starts))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode new words."""
+        marked = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()] if self.cuts_marks else []
+        words = words.difference(marked)
+        words.update(w for w in (part for m in marked for part in (m[:-1], m[-1:])) if w not in self.known)
+        # Latin letters below U+0130 stay single letters when a tokenizer normalizes them.
+        plain = [w for w in words if (t := w.decode()).isalpha() and max(t) < "\u0130"] if self.last.any() else []
+        if plain and self.learn_plain(plain):
+            words.difference_update(plain)
+        if words:
+            self.learn_any(list(words))
+        for w in marked:
+            self.known[w] = self.known[w[:-1]] + self.known[w[-1:]]
+            self.size += len(w) + len(self.known[w]) + WORD_OVERHEAD
+
+    def folded(self, text: bytes) -> bytes:
+        """The text in lower case if that can't change its ids: a special token may appear only as written."""
+        if not self.lower:
+            return text
+        lower = text.lower()
+        return text if any(token in lower for token in self.special) else lower
 
     def encode(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return [np.array(e.ids, "<u4").tobytes()
                     for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        texts = [t.encode().split() for t in texts]
-        if new := list({w for words in texts for w in words if w not in self}):
-            self.learn(new)
-        return [b"".join(map(self.__getitem__, words)) for words in texts]
+        if self.size > CACHE_BYTES:
+            self.known.clear()
+            self.size = 0
+        texts = [self.folded(t.encode()).split() for t in texts]
+        ids = [list(map(self.known.get, words)) for words in texts]
+        new = [(i, j) for i, row in enumerate(ids) for j, found in enumerate(row) if found is None]
+        if new:
+            self.learn({texts[i][j] for i, j in new})
+            for i, j in new:
+                ids[i][j] = self.known[texts[i][j]]
+        return list(map(b"".join, ids))
 
 
 @lru_cache(maxsize=1)
@@ -172,22 +227,22 @@ def write_token_table(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
      .write.parquet(path))
 
 
-def read_token_table(spark: SparkSession, path: str) -> DataFrame:
-    """Segments in order, each with ``start``, the number of ids before it."""
-    table = spark.read.parquet(path)
-    parts = table.groupBy("part").agg(F.sum("n_ids").alias("n"))
+def segment_starts(spark: SparkSession, path: str) -> DataFrame:
+    """Per segment: part, segment, n_ids and ``start``, the number of ids before it. Reads no packed ids."""
+    sizes = spark.read.parquet(path).select("part", "segment", "n_ids")
+    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))  # one row for each task that wrote
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("part_start"))
     inside = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment")) - F.col("n_ids")
-    starts = table.select("part", "segment", inside.alias("inside")).join(before, "part")
-    return table.join(starts, ["part", "segment"]).withColumn("start", F.col("part_start") + F.col("inside")) \
-        .drop("part_start", "inside")
+    return sizes.withColumn("inside", inside).join(before, "part").select(
+        "part", "segment", "n_ids", (F.col("part_start") + F.col("inside")).alias("start"))
 
 
 def stored_documents(spark: SparkSession, path: str) -> DataFrame:
     """Per document, decoded from the table: doc_id, start, n_tokens and ids_crc32.
 
     ``start`` counts the ids of all documents before it; the checksum covers the ids as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. Ids are decoded where they are read; only the
+    documents' numbers move to be joined with the starts of their segments.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,18 +252,24 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
                 starts = np.concatenate(([0], ends[:-1]))
                 crc = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_ids")[i].values, "start": pa.array(starts + batch.column("start")[i].as_py()),
+                    "part": pa.repeat(batch.column("part")[i], len(ends)), "segment": pa.repeat(batch.column("segment")[i], len(ends)),
+                    "doc_id": batch.column("doc_ids")[i].values, "inside": pa.array(starts),
                     "n_tokens": pa.array(ends - starts), "ids_crc32": pa.array(crc, pa.int64())})
 
-    return read_token_table(spark, path).select("start", "doc_ids", "counts", "packed").mapInArrow(
-        decode, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = spark.read.parquet(path).select("part", "segment", "doc_ids", "counts", "packed").mapInArrow(
+        decode, "part int, segment int, doc_id long, inside long, n_tokens long, ids_crc32 long")
+    return found.join(segment_starts(spark, path), ["part", "segment"]).select(
+        "doc_id", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def token_at(spark: SparkSession, path: str, position: int) -> int | None:
-    """The id at one position of the whole corpus, or None past its end."""
-    row = read_token_table(spark, path).filter((F.col("start") <= position) & (F.col("start") + F.col("n_ids") > position)) \
-        .select("start", "packed").first()
-    return None if row is None else PackedIds(bytes(row["packed"]))[position - row["start"]]
+    """The id at one position of the whole corpus, or None outside it; only its segment's packed ids are read."""
+    place = segment_starts(spark, path).filter((F.col("start") <= position) & (F.col("start") + F.col("n_ids") > position)).first()
+    if place is None:
+        return None
+    row = spark.read.parquet(path).filter((F.col("part") == place["part"]) & (F.col("segment") == place["segment"])) \
+        .select("packed").first()
+    return PackedIds(bytes(row["packed"]))[position - place["start"]]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:

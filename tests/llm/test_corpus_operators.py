@@ -151,6 +151,35 @@ def test_stored_tokens_equal_the_tokenizers(spark, texts):
     assert sorted(map(tuple, tokens.encode_documents(spark.createDataFrame(rows, DOCS)).collect())) == expected
 
 
+def test_words_are_encoded_as_in_their_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        source = f.read()
+    tokenizer, encoder, rng = Tokenizer.from_str(source), tokens._Encoder(source), np.random.default_rng(4)
+    parts = ["a", "B", "The", "'s", "'RE", ".", ",", "é", "É", "\u0301", "İ", "ß", "1", "22", "<|endoftext|>", "<|EndOfText|>", " ", "\t",
+             "\x1c", "\x85", "\xa0", "\u2003", "中", "\u0958", "ª", "_", "\0"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 14))) for _ in range(5000)]  # made up to mix what tokenizers treat apart
+    got = [ids for at in range(0, len(texts), 250) for ids in encoder.encode(texts[at:at + 250])]
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_single_ids_are_read_from_a_stored_corpus(spark, tmp_path, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        source = f.read()
+    monkeypatch.setattr(tokens, "SEGMENT_IDS", 40)
+    rows = [(i % 30, f"text number {i} of the corpus" if i % 7 else None) for i in range(60)]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("start", F.lit("a clashing name")).repartition(3)
+    tokens.write_token_table(docs, f"{tmp_path}/ids", source, 2)
+    encoder = tokens._Encoder(source)
+    ids = np.frombuffer(b"".join(encoder.encode([text or ""])[0] + b"\2\0\0\0" for _, text in sorted(rows, key=lambda r: (r[0], r[1] or ""))), "<u4")
+    assert [tokens.token_at(spark, f"{tmp_path}/ids", i) for i in (0, 39, 40, 200, len(ids) - 1)] == ids[[0, 39, 40, 200, -1]].tolist()
+    assert tokens.token_at(spark, f"{tmp_path}/ids", len(ids)) is None
+    found = tokens.stored_documents(spark, f"{tmp_path}/ids").orderBy("start").collect()
+    assert [r["doc_id"] for r in found] == sorted(i for i, _ in rows) and sum(r["n_tokens"] for r in found) == len(ids)
+    assert tokens.encode_documents(docs.limit(0)).count() == 0
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((1500, 16)) + rng.standard_normal((10, 16)).repeat(150, axis=0) * 2
