@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 SHINGLE = 5
 RUN = 17
 HASHES = 2
+REACH = 2 * SHINGLE + 1  # shingles that a changed word or two put between equal pieces
+PLACES = 1 << 14
 
 
 def compact_windows(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, least: int) -> np.ndarray:
@@ -78,8 +80,11 @@ def _runs(texts: pa.Array, least_words: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out_text), np.concatenate(out_run)
 
 
-def _common_runs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Where the longest possible common stretches of at least RUN words begin, in a and in b, at all places of both."""
+def _common_runs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where the longest possible common stretches of at least RUN words begin, in a and in b, at all places of both.
+
+    Text that both repeat has very many such places, so they come in parts of bounded size.
+    """
     a, b = (ngrams(x, RUN - SHINGLE + 1) for x in (a, b))
     codes = np.unique(np.concatenate((a, b)), return_inverse=True)[1]
     wide = len(codes) + 2
@@ -90,9 +95,32 @@ def _common_runs(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
     key_b, value = key_b[order], codes[:len(a)] * wide
     for low, high in ((np.searchsorted(key_b, value), np.searchsorted(key_b, key_a)),
                       (np.searchsorted(key_b, key_a, "right"), np.searchsorted(key_b, value + wide))):
-        for i in np.flatnonzero(high > low).tolist():
-            for j in order[low[i]:high[i]].tolist():
-                yield i, j
+        used = np.flatnonzero(high > low)
+        ends = np.cumsum(high[used] - low[used])
+        for first in range(0, int(ends[-1]) if len(ends) else 0, PLACES):
+            number = np.arange(first, min(first + PLACES, ends[-1]))
+            which = np.searchsorted(ends, number, "right")
+            yield used[which], order[high[used[which]] - (ends[which] - number)]
+
+
+def _may_reach(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, least: int) -> np.ndarray:
+    """Which of the common stretches that begin at i and j have ``least`` shingles or another equal piece near them."""
+    if len(i) < 16:  # quicker followed one by one
+        return np.ones(len(i), bool)
+    a, b = _edged(a, b, least)
+    i, j, steps, near = i + REACH, j + REACH, np.arange(least), np.arange(REACH)
+    differ = a[i[:, None] + steps] != b[j[:, None] + steps]
+    size = np.where(differ.any(axis=1), differ.argmax(axis=1), least)
+    found = size >= least
+    for x, y in ((i + size, j + size), (i - REACH, j - REACH)):
+        found |= (a[x[:, None] + near][:, :, None] == b[y[:, None] + near][:, None, :]).any(axis=(1, 2))
+    return found
+
+
+def _edged(a: np.ndarray, b: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the shingles of both texts, with REACH places before and ``least + REACH`` after that equal nothing."""
+    codes = np.unique(np.concatenate((a, b)), return_inverse=True)[1].astype(np.int32)
+    return tuple(np.pad(x, (REACH, least + REACH), constant_values=edge) for x, edge in ((codes[:len(a)], -1), (codes[len(a):], -2)))
 
 
 def _equal_length(a: np.ndarray, b: np.ndarray, i: int, j: int) -> int:
@@ -111,9 +139,8 @@ def _equal_length(a: np.ndarray, b: np.ndarray, i: int, j: int) -> int:
 
 def _onward(a: np.ndarray, b: np.ndarray, i: int, j: int) -> Iterator[tuple[int, int, int]]:
     """Equal pieces (start in a, start in b, length) that follow i and j with a changed word or two between them."""
-    reach = 2 * SHINGLE + 1
     while True:
-        x, y = np.nonzero(a[i:i + reach, None] == b[None, j:j + reach])
+        x, y = np.nonzero(a[i:i + REACH, None] == b[None, j:j + REACH])
         if not len(x):
             return
         nearest = int(np.argmin(x + y))
@@ -129,9 +156,9 @@ def _similar_stretches(a: np.ndarray, b: np.ndarray, pieces: list[tuple[int, int
     todo = [np.array(pieces)]
     while todo:
         part = todo.pop()
-        if not len(part):
-            continue
         start, other, size = part.T
+        if size.sum() < SIMILARITY * (least_words - SHINGLE + 1) - 1e-6:
+            continue
         gaps = np.concatenate(([0], (start + other)[1:] - (start + other + 2 * size)[:-1]))
         # Similar enough means that these gains and losses don't sum to less than zero.
         after = np.cumsum((1 - SIMILARITY) * size - SIMILARITY * gaps)
@@ -161,14 +188,19 @@ def shared_passages(a: np.ndarray, b: np.ndarray, least_words: int) -> list[tupl
     All places in b count. Where several passages cover the same words of a, those that reach furthest are returned.
     """
     found, seen = [], set()
-    for i, j in _common_runs(a, b):
-        if (i, j) in seen:
-            continue
-        size = _equal_length(a, b, i, j)
-        back = [(len(a) - x - n, len(b) - y - n, n) for x, y, n in _onward(a[::-1], b[::-1], len(a) - i, len(b) - j)]
-        pieces = [*back[::-1], (i, j, size), *_onward(a, b, i + size, j + size)]
-        seen.update((x, y) for x, y, _ in pieces)
-        found += _similar_stretches(a, b, pieces, least_words)
+    for places in _common_runs(a, b):
+        reaching = _may_reach(a, b, *places, least_words - SHINGLE + 1)
+        for i, j in zip(*(x[reaching].tolist() for x in places)):
+            if (i, j) in seen:
+                continue
+            size = _equal_length(a, b, i, j)
+            back = [(len(a) - x - n, len(b) - y - n, n) for x, y, n in _onward(a[::-1], b[::-1], len(a) - i, len(b) - j)]
+            pieces = [*back[::-1], (i, j, size), *_onward(a, b, i + size, j + size)]
+            seen.update((x, y) for x, y, _ in pieces)
+            if len(pieces) > 1:
+                found += _similar_stretches(a, b, pieces, least_words)
+            elif size + SHINGLE - 1 >= least_words:
+                found.append((i, i + size + SHINGLE - 1, j, j + size + SHINGLE - 1, 1.0))
     chosen, covered, best = [], -1, None
     for passage in sorted(found, key=lambda p: (p[0], -p[1], -p[4])):
         if best and passage[0] > covered:
@@ -228,13 +260,17 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
                                                   "run": pa.array(run.view(np.int64))})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None, None  # the pairs of one other text mostly follow each other
         for batch in batches:
             rows = []
             ids = [batch.column(c).to_pylist() for c in ("doc_id", "other_id")]
             for i, pair in enumerate(zip(*ids)):
-                words, other = (split_words(batch.column(c)[i:i + 1]).hashes for c in ("text", "other_text"))
-                a, b = ngrams(words, SHINGLE), ngrams(other, SHINGLE)
-                found = shared_passages(a, b, least_words)
+                words = split_words(batch.column("text")[i:i + 1]).hashes
+                other = batch.column("other_text")[i]
+                if last[0] != other:
+                    last = other, ngrams(split_words(batch.column("other_text")[i:i + 1]).hashes, SHINGLE)
+                a = ngrams(words, SHINGLE)
+                found = shared_passages(a, last[1], least_words)
                 rows += [(*pair, *passage, None) for passage in found]
                 if batch.column("runs")[i].is_valid:
                     shared = batch.column("runs")[i].values.to_numpy().view(np.uint64)

@@ -245,6 +245,7 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
     documents' numbers move to be joined with the starts of their segments.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # a worker that reads ids back needs its table of words no longer
         for batch in batches:
             for i in range(batch.num_rows):
                 ids = PackedIds(batch.column("packed")[i].as_py()).all()

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+SLICE_ROWS = 1024
 
 # Anything but ASCII white space.
 NOT_SPACE = np.ones(256, bool)
@@ -68,14 +69,17 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """The texts in runs of about a megabyte, each with its first position; a longer text is a run of its own."""
+    """The texts in runs of about a megabyte and at most SLICE_ROWS texts, each with its first position.
+
+    A longer text is a run of its own.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         done = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, done + SLICE_BYTES, "right")))
+        end = max(start + 1, min(start + SLICE_ROWS, int(np.searchsorted(ends, done + SLICE_BYTES, "right"))))
         yield start, texts[start:end]
         start = end
 

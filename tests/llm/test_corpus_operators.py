@@ -215,6 +215,18 @@ def test_passage_whose_first_line_also_stands_elsewhere(size, line):
         assert found == [(0, size, 200 + line, 200 + line + size, 1.0)]
 
 
+def test_passages_of_texts_that_repeat_lines():
+    rng = np.random.default_rng(8)
+    line, shared = np.arange(1, 31, dtype=np.uint64), rng.integers(1 << 20, 1 << 60, 70).astype(np.uint64)
+
+    def text():  # made up: one line 300 times, each time followed by words of its own
+        parts = [np.concatenate((line, rng.integers(1 << 20, 1 << 60, 15).astype(np.uint64))) for _ in range(300)]
+        return ngrams(np.concatenate((*parts[:150], shared, *parts[150:])), passages.SHINGLE)
+
+    found = passages.shared_passages(text(), text(), 50)
+    assert (6750, 6850, 6750, 6850, 1.0) in found and len(found) == 1
+
+
 def test_passage_of_which_earlier_documents_have_pieces(spark):
     rows = []
     for case in range(30):
