@@ -51,23 +51,23 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """Number the lines of text files read by Spark's text source.
 
     Files are read in splits like any large file, and the rows of one split
-    arrive in file order. A line's number is therefore its position inside its
-    split plus the lines of the file's earlier splits, taken from a per-split
-    count. No file is ever held whole by one task. ``file_name`` is the file's
-    path below its system folder, e.g. ``source_crm/cust_info_0000.csv``.
+    arrive in file order with consecutive ids. A line's number is therefore its
+    distance from its split's first id plus the lines of the file's earlier
+    splits. Only the splits' first ids and counts are joined back, so no line is
+    shuffled and no file is ever held whole by one task. ``file_name`` is the
+    file's path below its system folder, e.g. ``source_crm/cust_info_0000.csv``.
     """
     tagged = raw.select(
         F.col("value").alias("line"),
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
-    in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    numbered = tagged.withColumn("_pos", F.row_number().over(in_block))
-    blocks = tagged.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    blocks = tagged.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_lines"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    return (numbered.join(offsets.select("file_name", "_block", "_before"), ["file_name", "_block"])
-            .select("file_name", (F.col("_before") + F.col("_pos")).cast("long").alias("line_no"), "line"))
+    offsets = blocks.select("file_name", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first"))
+                            .alias("_shift"))
+    return (tagged.join(F.broadcast(offsets), ["file_name", "_block"])
+            .select("file_name", (F.col("_seq") + F.col("_shift")).cast("long").alias("line_no"), "line"))
 
 
 def _convert(field: Column, data_type: T.DataType) -> tuple[Column, Column]:
@@ -170,7 +170,7 @@ class FeedLoad:
         df = self.parsed[feed]
         bad_files = (df.groupBy("file_name").agg(F.count_if(F.col("reason").isNotNull()).alias("_rej"))
                      .where(F.col("_rej") > self.max_errors).select("file_name"))
-        ok = df.where(F.col("reason").isNull()).join(bad_files, "file_name", "left_anti")
+        ok = df.where(F.col("reason").isNull()).join(F.broadcast(bad_files), "file_name", "left_anti")
         return ok.select(*EXTRACT_SCHEMAS[feed].fieldNames())
 
 

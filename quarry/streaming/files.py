@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.sources.feeds import FILE_REPORT_SCHEMA, MAX_ERRORS, parse_feed_lines, number_lines
+from quarry.sources.feeds import FILE_REPORT_SCHEMA, MAX_ERRORS, feed_name, number_lines, parse_feed_lines
 from quarry.sources.schemas import EXTRACT_SCHEMAS
 from quarry.streaming.common import read_batch_outputs, start, write_batch_output
 
@@ -19,7 +19,8 @@ def start_feed_file_ingest(spark: SparkSession, landing_dir: str, target_dir: st
     ``target_dir/<feed>``, rejected lines to ``target_dir/feed_rejects`` and one
     report row per file to ``target_dir/feed_file_report``. Each batch writes
     its own folders, so a batch replayed after a restart overwrites its earlier
-    attempt and every file lands exactly once.
+    attempt and every file lands exactly once. A batch's lines are parsed
+    once, and only the feeds that arrived are written.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
     if files_per_batch:
@@ -27,12 +28,20 @@ def start_feed_file_ingest(spark: SparkSession, landing_dir: str, target_dir: st
     stream = reader.text(landing_dir).select("value", "_metadata")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed_lines(number_lines(batch), max_errors)
+        lines = number_lines(batch)
+        arrived = {r["feed"] for r in lines.select(feed_name("file_name").alias("feed")).distinct().collect()}
+        feeds = {feed: schema for feed, schema in EXTRACT_SCHEMAS.items() if feed in arrived}
+        parsed = parse_feed_lines(lines, max_errors, feeds or EXTRACT_SCHEMAS)
+        parsed.parsed = {feed: df.persist() for feed, df in parsed.parsed.items()}
         root = target_dir.rstrip("/")
-        write_batch_output(parsed.file_stats(), f"{root}/feed_file_report", batch_id)
-        write_batch_output(parsed.rejects(), f"{root}/feed_rejects", batch_id)
-        for feed in EXTRACT_SCHEMAS:
-            write_batch_output(parsed.accepted(feed), f"{root}/{feed}", batch_id)
+        try:
+            write_batch_output(parsed.file_stats(), f"{root}/feed_file_report", batch_id)
+            write_batch_output(parsed.rejects(), f"{root}/feed_rejects", batch_id)
+            for feed in feeds:
+                write_batch_output(parsed.accepted(feed), f"{root}/{feed}", batch_id)
+        finally:
+            for df in parsed.parsed.values():
+                df.unpersist()
 
     return start(stream.writeStream.foreachBatch(load), checkpoint_dir, trigger, "feed_file_ingest")
 

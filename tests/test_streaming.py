@@ -82,3 +82,4 @@ def test_feed_file_stream(spark):
                       ("source_erp/LOC_A101_0001.csv", "erp_loc_a101", 1, 1, "ok")]
     assert sorted(tuple(r) for r in read_ingested(spark, f"{root}/bronze", "erp_loc_a101").collect()) == \
         [("AW-1", "DE"), ("AW-2", "US"), ("AW-4", None)]
+    assert not os.path.exists(f"{root}/bronze/crm_sales_details")  # only feeds that arrived are written
