@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.silver import silver_sales
 from quarry.sources.schemas import EXTRACT_SCHEMAS
-from quarry.streaming.common import latest_snapshot, read_parquet_stream, start
+from quarry.streaming.common import latest_snapshot, read_parquet_stream, start, state_on_disk
 
 SALES_SCHEMA = EXTRACT_SCHEMAS["crm_sales_details"]
 
@@ -55,7 +55,8 @@ def start_daily_revenue(spark: SparkSession, source_dir: str, target_dir: str, c
         out = f"{target_dir.rstrip('/')}/{name}"
         writer = df.writeStream.outputMode("complete").foreachBatch(
             lambda batch, batch_id, out=out: batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
-        queries.append(start(writer, f"{checkpoint_dir.rstrip('/')}/{name}", trigger, f"daily_revenue_{name}"))
+        with state_on_disk(spark):
+            queries.append(start(writer, f"{checkpoint_dir.rstrip('/')}/{name}", trigger, f"daily_revenue_{name}"))
     return queries
 
 
@@ -78,4 +79,5 @@ def start_sales_dedup(spark: SparkSession, source_dir: str, target_dir: str, che
     stream = read_parquet_stream(spark, source_dir, SALES_SCHEMA, files_per_batch)
     writer = (stream.dropDuplicates(list(SALES_SCHEMA.fieldNames()))
               .writeStream.format("parquet").option("path", target_dir).outputMode("append"))
-    return start(writer, checkpoint_dir, trigger, "sales_dedup")
+    with state_on_disk(spark):
+        return start(writer, checkpoint_dir, trigger, "sales_dedup")

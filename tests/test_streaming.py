@@ -12,7 +12,7 @@ from quarry.plans.silver import silver_customers, silver_sales
 from quarry.sources.tables import Warehouse
 from quarry.streaming.customers import start_customer_changes
 from quarry.streaming.files import read_feed_file_report, read_ingested, start_feed_file_ingest
-from quarry.streaming.sales import (read_daily_revenue, start_daily_revenue, start_sales_dedup,
+from quarry.streaming.sales import (SALES_SCHEMA, read_daily_revenue, start_daily_revenue, start_sales_dedup,
                                     start_sales_to_silver)
 
 AS_OF = "2026-01-01 00:00:00"
@@ -83,3 +83,14 @@ def test_feed_file_stream(spark):
     assert sorted(tuple(r) for r in read_ingested(spark, f"{root}/bronze", "erp_loc_a101").collect()) == \
         [("AW-1", "DE"), ("AW-2", "US"), ("AW-4", None)]
     assert not os.path.exists(f"{root}/bronze/crm_sales_details")  # only feeds that arrived are written
+
+
+def test_seen_lines_are_kept_on_disk(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    spark.createDataFrame([("SO1", "P1", 1, 20200101, 20200102, 20200103, 5, 1, 5)] * 2, SALES_SCHEMA).write.parquet(f"{root}/landing")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    start_sales_dedup(spark, f"{root}/landing", f"{root}/distinct", f"{root}/ck").awaitTermination()
+    assert spark.read.parquet(f"{root}/distinct").count() == 1
+    with open(f"{root}/ck/offsets/0") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
