@@ -81,14 +81,16 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
 
     The current product version is used whatever the order date. Both joins have
     exchanges of their own, so adaptive execution splits a customer or product
-    that holds a large share of the lines over several tasks. Further columns
+    that holds a large share of the lines over several tasks. The dimensions are
+    hashed and the sales lines stream past them unsorted, so a task's memory
+    depends on its share of a dimension, not on how often a customer buys. Further columns
     named in ``extra_*`` are carried through the same joins, which
     gives the wide star rows without joining the fact back to the dimensions.
     """
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key",
-                            *extra_customer)
+                            *extra_customer).hint("shuffle_hash")
     prod = products.select(match_key("product_number").alias("_product_match"), "product_key",
-                           *extra_product)
+                           *extra_product).hint("shuffle_hash")
     with_customer = sales.join(cust, F.col("sls_cust_id") == F.col("_customer_id"))
     joined = with_customer.join(prod, match_key("sls_prd_key") == F.col("_product_match"))
     return joined.select(

@@ -104,6 +104,11 @@ def test_hot_keys_are_split(spark, small_skew_limits):
         assert "skew=true" in _plan(joined)
 
 
+def test_sales_are_not_sorted_to_find_their_dimensions(spark, tiny):
+    plan = _plan(gold.fact_sales_job(spark, tiny))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_margin_counts_each_sale_once(spark):
     day = lambda c: F.col(c).cast("date").alias(c)
     sales = spark.createDataFrame([("P1", "2020-05-03", 10, 2), ("P1", "2020-05-03", 10, None), ("P2", "2020-05-09", 7, 1),
