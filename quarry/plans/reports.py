@@ -239,7 +239,14 @@ def revenue_by_age_gender(fact_with_customer: DataFrame) -> DataFrame:
 # Reports over cleaned sales lines.
 
 def order_summary(sales: DataFrame) -> DataFrame:
-    return (sales.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").agg(
+    """Lines, products, customers, sums and dates of each order.
+
+    Orders are so small that partial sums save nothing, while a task reading a large, dense file
+    would hold all its orders. The lines are therefore dealt evenly before they are summed.
+    """
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sales.repartition(tasks, "sls_ord_num", "sls_prd_key", "sls_cust_id")
+    return (dealt.where(F.col("sls_ord_num").isNotNull()).groupBy("sls_ord_num").agg(
         _lines().alias("lines"), _distinct("sls_prd_key").alias("distinct_products"),
         _sum0("sls_quantity").alias("units"), _sum0("sls_sales").alias("revenue"),
         _distinct("sls_cust_id").alias("customers"),

@@ -109,6 +109,10 @@ def test_sales_are_not_sorted_to_find_their_dimensions(spark, tiny):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_order_lines_are_dealt_before_they_are_summed(spark, tiny):
+    assert "REPARTITION_BY_NUM" in _plan(reports.order_summary_job(spark, tiny))
+
+
 def test_margin_counts_each_sale_once(spark):
     day = lambda c: F.col(c).cast("date").alias(c)
     sales = spark.createDataFrame([("P1", "2020-05-03", 10, 2), ("P1", "2020-05-03", 10, None), ("P2", "2020-05-09", 7, 1),
