@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.functions import month_start
 from quarry.plans.gold import gold_from_extracts
 from quarry.plans.reports import report_customers
-from quarry.session import load_time
+from quarry.session import load_time, shared_dir
 
 RFM = ("recency", "frequency", "monetary")
 
@@ -98,15 +98,26 @@ def monthly_revenue_forecast(star: DataFrame, horizon: int = 3) -> DataFrame:
         F.col("slope").alias("monthly_trend"))
 
 
-def _customer_features(fact: DataFrame, cutoff: dt.date) -> DataFrame:
+def _customer_days(fact: DataFrame) -> DataFrame:
+    """Lines and revenue of each customer and order date, stored once for all features and labels.
+
+    A customer has at most one row per calendar day here, so all of them can lie in one partition,
+    and no later step moves them again.
+    """
+    shared_dir(fact.sparkSession)
+    return (fact.where(F.col("order_date").isNotNull()).groupBy("customer_key", "order_date")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("sales_amount").cast("double")).alias("revenue"))
+            .repartition("customer_key").checkpoint())
+
+
+def _customer_features(days: DataFrame, cutoff: dt.date) -> DataFrame:
     """Order-history features of each customer as known on ``cutoff`` (orders before it)."""
     day = F.lit(cutoff.isoformat()).cast("date")
-    past = fact.where(F.col("order_date") < day)
-    per_customer = past.groupBy("customer_key").agg(
+    per_customer = days.where(F.col("order_date") < day).groupBy("customer_key").agg(
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"),
-        F.count_distinct("order_date").alias("order_days"),
-        F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.col("sales_amount").cast("double")), F.lit(0.0)).alias("monetary"))
+        F.count(F.lit(1)).alias("order_days"),
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("monetary"))
     return per_customer.select(
         "customer_key",
         F.datediff(day, "_last").cast("double").alias("recency"),
@@ -116,13 +127,13 @@ def _customer_features(fact: DataFrame, cutoff: dt.date) -> DataFrame:
         F.col("lines").cast("double").alias("lines"))
 
 
-def _labelled(fact: DataFrame, cutoff: dt.date, window_days: int) -> DataFrame:
+def _labelled(days: DataFrame, cutoff: dt.date, window_days: int) -> DataFrame:
     """Features at ``cutoff`` and whether the customer ordered within ``window_days`` after it."""
     start = F.lit(cutoff.isoformat()).cast("date")
     end = F.date_add(start, window_days)
-    buyers = (fact.where((F.col("order_date") >= start) & (F.col("order_date") < end))
+    buyers = (days.where((F.col("order_date") >= start) & (F.col("order_date") < end))
               .select("customer_key").distinct().withColumn("label", F.lit(1.0)))
-    return (_customer_features(fact, cutoff).join(buyers, "customer_key", "left")
+    return (_customer_features(days, cutoff).join(buyers, "customer_key", "left")
             .fillna(0.0, subset=["label"]))
 
 
@@ -150,10 +161,11 @@ def repurchase_propensity(fact: DataFrame, as_of: str, window_days: int = 90) ->
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(prepared(_labelled(fact, train_cut, window_days)))
-    validated = model.transform(prepared(_labelled(fact, valid_cut, window_days)))
+    days = _customer_days(fact)
+    model = pipeline.fit(prepared(_labelled(days, train_cut, window_days)))
+    validated = model.transform(prepared(_labelled(days, valid_cut, window_days)))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(validated)
-    current = _customer_features(fact, today)
+    current = _customer_features(days, today)
     scored = model.transform(prepared(current)).select(
         "customer_key", F.element_at(vector_to_array("probability"), 2).alias("propensity"))
     result = current.join(scored, "customer_key").select(

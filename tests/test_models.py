@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -55,3 +56,11 @@ def test_propensity_beats_chance_on_held_out_customers(spark):
     regular = scores.where(F.col("customer_key") % 2 == 0).agg(F.avg("propensity")).first()[0]
     rare = scores.where(F.col("customer_key") % 2 == 1).agg(F.avg("propensity")).first()[0]
     assert regular > rare
+
+
+def test_propensity_builds_the_sales_fact_once(spark):
+    rows = [(key, dt.date(2025, 1 + (key + i) % 12, 3), 10) for key in range(40) for i in range(5)]
+    folder = f"{tempfile.mkdtemp(prefix='fact-')}/fact"
+    spark.createDataFrame(rows, "customer_key long, order_date date, sales_amount int").write.parquet(folder)
+    scores, _ = repurchase_propensity(spark.read.parquet(folder), "2026-01-01 00:00:00")
+    assert not scores.inputFiles() and scores.count() == 40
