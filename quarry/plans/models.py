@@ -31,10 +31,14 @@ def _log1p_positive(c: str) -> Column:
 
 
 def customer_segments(customer_report: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Cluster customers with a dated order on log-scaled, standardized RFM values (k-means)."""
+    """Cluster customers with a dated order on log-scaled, standardized RFM values (k-means).
+
+    The values are stored once, because scaling, clustering and labelling each read them.
+    """
+    shared_dir(customer_report.sparkSession)
     base = customer_report.where(F.col("last_order").isNotNull()).select(
         "customer_key", F.col("days_since_last").alias("recency"),
-        F.col("orders").alias("frequency"), F.col("revenue").alias("monetary"))
+        F.col("orders").alias("frequency"), F.col("revenue").alias("monetary")).checkpoint()
     features = base.withColumns({f"_{c}": _log1p_positive(c) for c in RFM})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_{c}" for c in RFM], outputCol="_raw"),

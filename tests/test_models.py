@@ -64,3 +64,11 @@ def test_propensity_builds_the_sales_fact_once(spark):
     spark.createDataFrame(rows, "customer_key long, order_date date, sales_amount int").write.parquet(folder)
     scores, _ = repurchase_propensity(spark.read.parquet(folder), "2026-01-01 00:00:00")
     assert not scores.inputFiles() and scores.count() == 40
+
+
+def test_segments_compute_the_customer_report_once(spark):
+    rows = [(key, dt.date(2025, 12, 1), key, key % 7, 10 * key) for key in range(1, 41)]
+    folder = f"{tempfile.mkdtemp(prefix='report-')}/report"
+    spark.createDataFrame(rows, "customer_key long, last_order date, days_since_last int, orders long, revenue long").write.parquet(folder)
+    segments = customer_segments(spark.read.parquet(folder))
+    assert not segments.inputFiles() and segments.count() == 40
