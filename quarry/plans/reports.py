@@ -41,6 +41,15 @@ def _lines() -> Column:
     return F.count(F.lit(1))
 
 
+def _even_shares(fact: DataFrame) -> DataFrame:
+    """The same lines in pieces of bounded size, before distinct values are counted.
+
+    Counting distinct values first collects a task's lines in memory. Behind the joins that
+    build the fact, a task may hold all lines of a much-sold product.
+    """
+    return fact.hint("rebalance", "order_number")
+
+
 # Customer, product and trend reports.
 
 def report_customers(fact: DataFrame, customers: DataFrame, as_of: str) -> DataFrame:
@@ -59,6 +68,15 @@ def report_customers(fact: DataFrame, customers: DataFrame, as_of: str) -> DataF
         F.when(F.col("orders") > 0, F.col("revenue") / F.col("orders")).alias("avg_order_value"))
 
 
+def product_sums(fact: DataFrame) -> DataFrame:
+    """Orders, customers, units and revenue of each sold product."""
+    return _even_shares(fact).groupBy("product_key").agg(
+        _distinct("order_number").alias("orders"),
+        _distinct("customer_key").alias("customers"),
+        _sum0("quantity").alias("units"),
+        _sum0("sales_amount").alias("revenue"))
+
+
 def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Per sold product: orders, customers, units, revenue, margin, and rank and share in its category.
 
@@ -66,13 +84,8 @@ def report_products(fact: DataFrame, products: DataFrame) -> DataFrame:
     total joined back, so a category holding most products is not ranked in
     one task.
     """
-    per_product = fact.groupBy("product_key").agg(
-        _distinct("order_number").alias("orders"),
-        _distinct("customer_key").alias("customers"),
-        _sum0("quantity").alias("units"),
-        _sum0("sales_amount").alias("revenue"))
     dims = products.select("product_key", "product_number", "category", "cost")
-    joined = per_product.join(dims, "product_key", "left")
+    joined = product_sums(fact).join(dims, "product_key", "left")
     ranked = rank_within(joined, "category_rank", "category", "revenue", descending=True)
     totals = ranked.groupBy(F.col("category").alias("_total_category")).agg(
         F.sum("revenue").alias("_category_revenue"))
