@@ -103,7 +103,7 @@ def report_sales_monthly(fact: DataFrame) -> DataFrame:
 
     The window runs over the monthly rows only: one row per calendar month.
     """
-    monthly = (fact.where(F.col("order_date").isNotNull())
+    monthly = (_even_shares(fact.where(F.col("order_date").isNotNull()))
                .groupBy(month_start("order_date").alias("month"))
                .agg(_sum0("sales_amount").alias("revenue"), _sum0("quantity").alias("units"),
                     _distinct("order_number").alias("orders"),

@@ -117,6 +117,10 @@ def test_product_sums_deal_the_lines_first(spark, tiny):
     assert "REBALANCE_PARTITIONS_BY_COL" in _plan(reports.product_sums(gold.fact_sales_job(spark, tiny)))
 
 
+def test_monthly_sales_deal_the_lines_first(spark, tiny):
+    assert "REBALANCE_PARTITIONS_BY_COL" in _plan(reports.report_sales_monthly_job(spark, tiny))
+
+
 def test_margin_counts_each_sale_once(spark):
     day = lambda c: F.col(c).cast("date").alias(c)
     sales = spark.createDataFrame([("P1", "2020-05-03", 10, 2), ("P1", "2020-05-03", 10, None), ("P2", "2020-05-09", 7, 1),
