@@ -43,8 +43,9 @@ earlier AS (SELECT bucket, sum(size) OVER (ORDER BY bucket) - size AS before FRO
 SELECT before + row_number() OVER (PARTITION BY dealt.bucket ORDER BY {order}) AS {key}, {columns}
 FROM dealt JOIN earlier ON dealt.bucket = earlier.bucket"""
 
+# The dimensions are hashed, so that no task sorts all lines of a customer who buys very often.
 SALES_ROWS = """
-SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date, s.sls_ship_dt AS ship_date,
+SELECT /*+ SHUFFLE_HASH(c, p) */ s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date, s.sls_ship_dt AS ship_date,
   s.sls_due_dt AS due_date, s.sls_quantity AS quantity, s.sls_sales AS sales_amount, s.sls_price AS price
 FROM {silver}.crm_sales_details s
 JOIN {gold}.dim_customers c ON c.customer_id = s.sls_cust_id

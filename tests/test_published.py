@@ -30,6 +30,8 @@ def test_views_show_the_star_schema_of_the_present_silver_tables(spark, odd, ids
         assert keys == list(range(1, len(keys) + 1))
         assert read("fact_sales").join(read(dimension), key, "left_anti").isEmpty()
     assert read("fact_sales").count() == expected.fact().count()
+    sales = read("fact_sales")._jdf.queryExecution().optimizedPlan().toString()
+    assert sales.count("strategy=shuffle_hash") == 2  # no task sorts all lines of a customer
     # The next read shows a replaced table.
     wh.full_refresh(silver["crm_cust_info"].where("cst_id % 2 = 0"), "silver", "crm_cust_info")
     assert read("dim_customers").where("customer_id % 2 <> 0").isEmpty()
