@@ -108,9 +108,14 @@ def summarize(df: DataFrame, table_name: str, checks: Mapping[str, Column]) -> D
     """Violation counts of several row checks over one scan of ``df``."""
     counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
                       for name, cond in checks.items()])
+    return check_rows(counts, table_name)
+
+
+def check_rows(counts: DataFrame, table_name: str) -> DataFrame:
+    """A report row for each column of ``counts``, whose only row holds the violations of the check named like the column."""
     long = counts.select(F.inline(F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).cast("long").alias("violations"))
-        for name in checks])))
+        for name in counts.columns])))
     return long.select(F.lit(table_name).alias("table_name"), "check_name", "violations",
                        (F.col("violations") == 0).alias("passed"))
 
@@ -180,8 +185,22 @@ def _union_all(parts: Sequence[DataFrame]) -> DataFrame:
 union_all = _union_all
 
 
+def bag_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that is equal for two groups of rows only if both hold the same bag of rows.
+
+    It adds up two 64-bit hashes of each row, so no row is shuffled to compute it.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("string") for seed in (0, 1)]
+    return F.concat_ws("/", *sums)
+
+
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two tables hold the same bag of rows (repeats counted), compared in parallel."""
+    """Whether two tables hold the same bag of rows (repeats counted), compared in parallel.
+
+    Only tables whose digests differ are compared row by row: equal values of different types differ in their digests.
+    """
     cols = a.columns
     b = b.select(*cols)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    digests = {df.agg(bag_digest(cols)).first()[0] for df in (a, b)}
+    return len(digests) == 1 or (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty())

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from quarry.functions import match_key
 from quarry.operators.cleanse import GENDER_LABELS, MARITAL_LABELS, PRODUCT_LINE_LABELS
 from quarry.operators.quality import (after_load_date, bad_measures, check_date_order,
-                                      check_non_negative, check_not_future, check_sales_measures,
+                                      check_non_negative, check_not_future, check_rows, check_sales_measures,
                                       column_profile, distinct_values, duplicate_keys, orphan_keys,
                                       outside, row_counts, single_check, summarize,
                                       text_length_violations, union_all, untrimmed)
-from quarry.plans.gold import Gold, gold_from_extracts
+from quarry.plans.gold import Gold, gold_from_extracts, send_products
 from quarry.plans.silver import read_silver
 from quarry.session import load_time, work_dir
 from quarry.sources.extracts import read_extract, read_extracts
@@ -190,18 +190,25 @@ def null_order_numbers(fact: DataFrame) -> DataFrame:
 
 
 def gold_quality_report(gold: Gold, fact: DataFrame | None = None) -> DataFrame:
-    """Gender labels, missing order numbers, and fact keys that resolve in no dimension."""
+    """Gender labels, missing order numbers, and fact keys that resolve in no dimension.
+
+    The fact's lines are counted per customer before they meet the customers, so the lines themselves aren't shuffled.
+    """
     fact = gold.fact() if fact is None else fact
-    keys = [dim.select(key, F.lit(True).alias(f"_known_{key}")) for dim, key in
-            ((gold.dim_customers, "customer_key"), (gold.dim_products, "product_key"))]
-    matched = fact.join(keys[0], "customer_key", "left").join(keys[1], "product_key", "left")
+    customers, products = (dim.select(key, F.lit(True).alias("_known")) for dim, key in
+                           ((gold.dim_customers, "customer_key"), (gold.dim_products, "product_key")))
+    per_customer = fact.join(send_products(products), "product_key", "left").groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("_lines"), F.count_if(F.col("order_number").isNull()).alias("null_order_number"),
+        F.count_if(F.col("_known").isNull()).alias("unmatched_product_key"))
+    unmatched = F.when(F.col("_known").isNull(), F.col("_lines"))
+    counts = per_customer.join(customers, "customer_key", "left").agg(*(
+        F.coalesce(F.sum(violations), F.lit(0)).alias(name) for name, violations in (
+            ("null_order_number", F.col("null_order_number")), ("unmatched_customer_key", unmatched),
+            ("unmatched_product_key", F.col("unmatched_product_key")))))
     return union_all([
         summarize(gold.dim_customers, "dim_customers",
                   {"gender_domain": outside("gender", GENDER_LABELS)}),
-        summarize(matched, "fact_sales", {
-            "null_order_number": F.col("order_number").isNull(),
-            "unmatched_customer_key": F.col("_known_customer_key").isNull(),
-            "unmatched_product_key": F.col("_known_product_key").isNull()}),
+        check_rows(counts, "fact_sales"),
     ])
 
 

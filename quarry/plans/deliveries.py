@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators.cleanse import drop_null_keys
 from quarry.operators.history import keep_latest
 from quarry.operators.keys import number_rows
+from quarry.operators.quality import bag_digest
 from quarry.plans.loaders import load_bronze_and_silver, new_warehouse, silver_quality_trend
 from quarry.plans.silver import CUSTOMER_TIEBREAK, clean_customer_rows, silver_sales
 from quarry.session import shared_dir
@@ -71,15 +72,10 @@ def _part_of(month: Column) -> Column:
 
 
 def _months(sales: DataFrame, columns: list[str]) -> dict[str, dict]:
-    """Per month: its rows, revenue and a digest that equals another one only if both hold the same bag of rows.
-
-    The digest adds up two 64-bit hashes of each row, so no row is shuffled to compute it.
-    """
-    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("string") for seed in (0, 1)]
+    """Per month: its rows, revenue and a digest that equals another one only if both hold the same bag of rows."""
     found = sales.groupBy(_order_month().alias("order_month")).agg(
         F.count(F.lit(1)).alias("lines_stored"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("revenue"),
-        F.concat_ws("/", *sums).alias("digest")).withColumn("part", _part_of(F.col("order_month")))
+        bag_digest(columns).alias("digest")).withColumn("part", _part_of(F.col("order_month")))
     return {r["part"]: r.asDict() for r in found.collect()}
 
 

@@ -27,6 +27,8 @@ FACT_COLUMNS = ("order_number", "product_key", "customer_key", "order_date", "sh
                 "due_date", "quantity", "sales_amount", "price")
 STAR_CUSTOMER_COLUMNS = ("customer_number", "country", "gender")
 STAR_PRODUCT_COLUMNS = ("product_number", "category", "sub_category", "product_line")
+# Up to so many current products are sent to every executor, about 100 bytes each.
+PRODUCTS_SENT = 1_000_000
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -74,25 +76,31 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                                  "category", "sub_category", "maintenance"])
 
 
+def send_products(products: DataFrame) -> DataFrame:
+    """Products as the build side of a join with sales: sent to every executor if they are few enough, else hashed by key."""
+    return products.hint("broadcast" if products.count() <= PRODUCTS_SENT else "shuffle_hash")
+
+
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                extra_customer: tuple[str, ...] = (), extra_product: tuple[str, ...] = (),
                extra_sales: tuple[str, ...] = ()) -> DataFrame:
     """Sales lines with surrogate keys; sales of unknown customers or products drop out.
 
-    The current product version is used whatever the order date. Both joins have
-    exchanges of their own, so adaptive execution splits a customer or product
-    that holds a large share of the lines over several tasks. The dimensions are
-    hashed and the sales lines stream past them unsorted, so a task's memory
-    depends on its share of a dimension, not on how often a customer buys. Further columns
+    The current product version is used whatever the order date. The sales lines are
+    shuffled once, to their customers; products are few enough to be sent to
+    every executor, up to ``PRODUCTS_SENT``. Each shuffle serves only its join, so adaptive
+    execution splits a customer or product that holds a large share of the lines over several
+    tasks. The dimensions are hashed and the sales lines stream past them unsorted, so a task's
+    memory depends on its share of a dimension, not on how often a customer buys. Further columns
     named in ``extra_*`` are carried through the same joins, which
     gives the wide star rows without joining the fact back to the dimensions.
     """
     cust = customers.select(F.col("customer_id").alias("_customer_id"), "customer_key",
                             *extra_customer).hint("shuffle_hash")
     prod = products.select(match_key("product_number").alias("_product_match"), "product_key",
-                           *extra_product).hint("shuffle_hash")
+                           *extra_product)
     with_customer = sales.join(cust, F.col("sls_cust_id") == F.col("_customer_id"))
-    joined = with_customer.join(prod, match_key("sls_prd_key") == F.col("_product_match"))
+    joined = with_customer.join(send_products(prod), match_key("sls_prd_key") == F.col("_product_match"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.keys import assign_surrogate_key, quantile_groups, rank_within
+from quarry.operators.quality import same_rows
+from quarry.plans.checks import gold_quality_report
 from quarry.plans import gold, reports
 
 
@@ -109,6 +111,32 @@ def test_sales_are_not_sorted_to_find_their_dimensions(spark, tiny):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_sales_are_not_shuffled_to_few_products(spark, tiny, monkeypatch):
+    shuffled = lambda: any("hashpartitioning" in line and "sls_prd_key" in line for line in _plan(gold.fact_sales_job(spark, tiny)).splitlines())
+    assert not shuffled()
+    monkeypatch.setattr(gold, "PRODUCTS_SENT", 0)
+    assert shuffled()
+
+
+def test_equal_tables_are_told_by_their_digests(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, None), (None, 1), (1, None), (2, 3)], "a int, b int")
+    assert not same_rows(rows, rows.distinct()) and not same_rows(rows, rows.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    assert same_rows(rows, rows.select(F.col("a").cast("long"), "b"))
+    monkeypatch.setattr(type(rows), "exceptAll", None)
+    assert same_rows(rows, rows.repartition(3))
+
+
+def test_gold_checks_count_lines_of_unknown_keys(spark):
+    customers = spark.createDataFrame([(1, "Male"), (2, "?")], "customer_key long, gender string")
+    products = spark.createDataFrame([(1,)], "product_key long")
+    fact = spark.createDataFrame([("A", 1, 1), (None, 1, 1), ("B", 3, 1), ("B", 3, 1), ("C", None, 9), ("D", 2, None)],
+                                 "order_number string, customer_key long, product_key long")
+    report = gold_quality_report(gold.Gold({}, customers, products), fact)
+    assert {r.check_name: r.violations for r in report.collect()} == {
+        "gender_domain": 1, "null_order_number": 1, "unmatched_customer_key": 3, "unmatched_product_key": 2}
+    assert "hashpartitioning(order_number" not in _plan(report)
+
+
 def test_order_lines_are_dealt_before_they_are_summed(spark, tiny):
     assert "REPARTITION_BY_NUM" in _plan(reports.order_summary_job(spark, tiny))
 
