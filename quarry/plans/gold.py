@@ -76,14 +76,14 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
                                  "category", "sub_category", "maintenance"])
 
 
-def send_products(products: DataFrame) -> DataFrame:
+def send_products(products: DataFrame, most: int | None = None) -> DataFrame:
     """Products as the build side of a join with sales: sent to every executor if they are few enough, else hashed by key."""
-    return products.hint("broadcast" if products.count() <= PRODUCTS_SENT else "shuffle_hash")
+    return products.hint("broadcast" if products.count() <= (PRODUCTS_SENT if most is None else most) else "shuffle_hash")
 
 
 def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                extra_customer: tuple[str, ...] = (), extra_product: tuple[str, ...] = (),
-               extra_sales: tuple[str, ...] = ()) -> DataFrame:
+               extra_sales: tuple[str, ...] = (), products_sent: int | None = None) -> DataFrame:
     """Sales lines with surrogate keys; sales of unknown customers or products drop out.
 
     The current product version is used whatever the order date. The sales lines are
@@ -100,7 +100,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
     prod = products.select(match_key("product_number").alias("_product_match"), "product_key",
                            *extra_product)
     with_customer = sales.join(cust, F.col("sls_cust_id") == F.col("_customer_id"))
-    joined = with_customer.join(send_products(prod), match_key("sls_prd_key") == F.col("_product_match"))
+    joined = with_customer.join(send_products(prod, products_sent), match_key("sls_prd_key") == F.col("_product_match"))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key", "customer_key",
@@ -126,8 +126,8 @@ class Gold:
     def sales(self) -> DataFrame:
         return self.silver["crm_sales_details"]
 
-    def fact(self) -> DataFrame:
-        return fact_sales(self.sales, self.dim_customers, self.dim_products)
+    def fact(self, products_sent: int | None = None) -> DataFrame:
+        return fact_sales(self.sales, self.dim_customers, self.dim_products, products_sent=products_sent)
 
     def fact_with(self, customer_columns: tuple[str, ...] = (),
                   product_columns: tuple[str, ...] = ()) -> DataFrame:

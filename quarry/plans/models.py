@@ -180,7 +180,8 @@ def repurchase_propensity(fact: DataFrame, as_of: str, window_days: int = 90) ->
 
 def customer_segments_kmeans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     g = gold_from_extracts(spark, source_dir)
-    return customer_segments(report_customers(g.fact(), g.dim_customers, load_time(spark)))
+    # Clusters depend on the order of rows, which follows from how sales meet their products.
+    return customer_segments(report_customers(g.fact(products_sent=0), g.dim_customers, load_time(spark)))
 
 
 def monthly_revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,6 +189,6 @@ def monthly_revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def repurchase_propensity_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = gold_from_extracts(spark, source_dir).fact()
+    fact = gold_from_extracts(spark, source_dir).fact(products_sent=0)  # the same order of rows as for the segments
     return repurchase_propensity(fact, load_time(spark))[0]
 
