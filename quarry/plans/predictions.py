@@ -38,7 +38,7 @@ def recommend_products(purchases: DataFrame, products: DataFrame, k: int = 10) -
     Customers form a group by the category of which they bought most products. A product's score is the
     share of the group that bought it, drawn towards the share of all customers where the group is small. Every
     product gets a place in every group's list. A customer with n products finds ``k`` new
-    ones, or all there are, among the first n + k of the list, so no more rows than that are formed.
+    ones, or all there are, among the first n + k of the list: the first ``k`` places there that none of its products takes.
     ``purchases`` holds customer_key and product_key, repeats allowed; ``products`` gives each product_key a category.
     """
     shared_dir(purchases.sparkSession)
@@ -51,15 +51,18 @@ def recommend_products(purchases: DataFrame, products: DataFrame, k: int = 10) -
     groups = F.create_map(*(F.lit(x) for pair in members.items() for x in pair)).cast("map<string, long>")
     overall = (bought.groupBy("product_key").agg((F.count(F.lit(1)) / max(1, sum(members.values()))).alias("overall"))
                .select("*", F.explode(groups).alias("taste", "members")))
-    known = bought.join(customers, "customer_key").groupBy("taste", "product_key").agg(F.count(F.lit(1)).alias("buyers"))
+    tasted = bought.join(customers, "customer_key").checkpoint()
+    known = tasted.groupBy("taste", "product_key").agg(F.count(F.lit(1)).alias("buyers"))
     scored = (overall.join(known, ["taste", "product_key"], "left")
               .withColumn("score", (F.coalesce("buyers", F.lit(0)) + AVERAGE_BUYERS * F.col("overall")) / (F.col("members") + AVERAGE_BUYERS)))
     order = Window.partitionBy("taste").orderBy(F.desc("score"), "product_key")
-    lists = scored.select("taste", "product_key", "score", F.row_number().over(order).alias("place"))
-    wanted = customers.select("customer_key", "taste", F.explode(F.sequence(F.lit(1), (F.col("products") + k).cast("int"))).alias("place"))
-    new = wanted.join(lists, ["taste", "place"]).join(bought, ["customer_key", "product_key"], "left_anti")
-    best = Window.partitionBy("customer_key").orderBy("place")
-    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("customer_key", "rank", "product_key", "score")
+    lists = scored.select("taste", "product_key", "score", F.row_number().over(order).alias("place")).checkpoint()
+    reach = (F.col("products") + k).cast("int")
+    taken = (tasted.join(lists.drop("score"), ["taste", "product_key"]).groupBy("customer_key", "taste", "products")
+             .agg(F.collect_list(F.when(F.col("place") <= reach, F.col("place"))).alias("taken")))
+    free = F.slice(F.array_except(F.sequence(F.lit(1), reach), "taken"), 1, k)
+    return (taken.select("customer_key", "taste", F.posexplode(free).alias("before", "place")).join(lists, ["taste", "place"])
+            .select("customer_key", (F.col("before") + 1).alias("rank"), "product_key", "score"))
 
 
 def recommendation_hits(fact: DataFrame, products: DataFrame, cutoff: dt.date, k: int = 10) -> DataFrame:

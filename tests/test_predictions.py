@@ -27,6 +27,17 @@ def test_each_customer_gets_the_likeliest_new_products(spark):
     assert predictions.recommend_products(purchases.limit(0), products).count() == 0
 
 
+def test_only_recommended_places_become_rows(spark):
+    """A customer's purchases are set aside within the customer's own row, not joined to a row for each place of the list."""
+    products = spark.range(300).selectExpr("id as product_key", "'Tents' as category")
+    purchases = spark.range(299).selectExpr("1L as customer_key", "id as product_key").union(spark.sql("select 2L, 299L"))
+    found = predictions.recommend_products(purchases, products, 4)
+    assert [r.product_key for r in found.where("customer_key = 1").collect()] == [299]
+    assert sorted(r.product_key for r in found.where("customer_key = 2").collect()) == [0, 1, 2, 3]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan and "row_number" not in plan
+
+
 def test_hits_count_customers_who_bought_what_was_recommended(spark):
     old, new = dt.date(2025, 1, 1), dt.date(2025, 12, 1)
     rows = [(c, p, old) for c in range(30) for p in range(3) if c or p] + [(0, 0, new), (1, 1, new), (2, 9, new), (99, 0, new)]
